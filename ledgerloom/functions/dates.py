@@ -16,8 +16,16 @@ def _c(col: Column | str) -> Column:
 
 
 def parse_date(col: Column | str) -> Column:
-    """``MM/DD/YYYY`` text to a date."""
-    return F.try_to_date(_c(col), "MM/dd/yyyy")
+    """``MM/DD/YYYY`` text to a date; any other shape, or an impossible date, is NULL.
+
+    The fixed-width text is rearranged to ``YYYY-MM-DD`` and cast, which
+    uses Spark's own date parser instead of a pattern formatter.
+    """
+    c = _c(col)
+    shape = (F.length(c) == 10) & (F.substring(c, 3, 1) == "/") & (F.substring(c, 6, 1) == "/")
+    digits = F.concat(F.substring(c, 1, 2), F.substring(c, 4, 2), F.substring(c, 7, 4)).rlike("^[0-9]{8}$")
+    iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
+    return F.when(shape & digits, iso.try_cast("date"))
 
 
 def parse_short_date(col: Column | str) -> Column:

@@ -8,7 +8,7 @@ non-letter, not only after a space, so ``12TH-ST`` gives ``12Th-St`` and
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,24 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once per row.
+
+    Expressions that use an expensive value several times (a recode that
+    compares it with several texts) would otherwise repeat its whole
+    computation at every use once the optimizer inlines it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def recode(col: Column | str, mapping: dict[str, str]) -> Column:
+    """Exact-value recode; values not in ``mapping`` pass through. ``col`` is computed once."""
+    if not mapping:
+        return _c(col)
+    table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return let(_c(col), lambda v: F.coalesce(F.element_at(table, v), v))
+
+
 def title_case(col: Column | str) -> Column:
     """Lower-case, then upper-case every letter that starts the text or follows a non-letter."""
     pieces = F.split(F.lower(_c(col)), r"(?<=\P{L})")

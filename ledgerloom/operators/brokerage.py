@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import MONEY, first_words, month_start, title_case
+from ledgerloom.functions.text import let, recode
 from ledgerloom.operators.joins import join_small
 
 # Stage 1 recodes of the first four words of an action.
@@ -40,20 +41,16 @@ SERIES_KEYS = ("ledger_id", "holder", "account", "action")
 ROW_ORDER = ("date", "file_time", "export_id", "row_no")
 
 
-def _recode(col: Column, mapping: dict[str, str]) -> Column:
-    expr = None
-    for k, v in mapping.items():
-        expr = F.when(col == k, F.lit(v)) if expr is None else expr.when(col == k, F.lit(v))
-    return expr.otherwise(col) if expr is not None else col
-
-
 def activity_names(actions: DataFrame, col: str = "action") -> DataFrame:
     """Short activity name of each distinct action text: ``action, activity``."""
     distinct = actions.select(col).distinct()
-    stage1 = _recode(title_case(first_words(col, 4)), FOUR_WORD_ACTIONS)
-    two = title_case(first_words(stage1, 2))
-    first = F.element_at(F.split(two, " "), 1)
-    stage2 = F.when(first == REINVESTMENT_WORD, F.lit("Dividend Reinvested")).otherwise(_recode(two, TWO_WORD_ACTIONS))
+    stage1 = recode(title_case(first_words(col, 4)), FOUR_WORD_ACTIONS)
+    stage2 = let(
+        title_case(first_words(stage1, 2)),
+        lambda two: F.when(F.element_at(F.split(two, " "), 1) == REINVESTMENT_WORD, F.lit("Dividend Reinvested")).otherwise(
+            F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in TWO_WORD_ACTIONS.items() for x in kv]), two), two)
+        ),
+    )
     return distinct.select(F.col(col).alias("action"), stage2.alias("activity"))
 
 
@@ -96,7 +93,9 @@ def simplify_activity(df: DataFrame) -> DataFrame:
 def running_totals(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: Sequence[str] = ROW_ORDER) -> DataFrame:
     """Adds ``mtd`` and ``ytd``: running sums of ``amount`` in the month and year, row included."""
     keys = list(keys)
-    df = df.withColumns({"_month": month_start("date"), "_year": F.year("date")})
+    # One shuffle by series and month feeds both the month window and the
+    # monthly totals, so the input is computed once.
+    df = df.withColumns({"_month": month_start("date"), "_year": F.year("date")}).repartition(*keys, "_month")
     w_month = Window.partitionBy(*keys, "_month").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = df.withColumn("mtd", F.sum("amount").over(w_month).cast(MONEY))
     monthly = df.groupBy(*keys, "_year", "_month").agg(F.sum("amount").alias("_mt"))

@@ -29,7 +29,7 @@ from ledgerloom.session import run_dir
 from ledgerloom.sources.config import alias_keys, typed_splits
 from ledgerloom.sources.exports import LoadResult, load_bank_exports, type_bank_rows
 from ledgerloom.sources.sinks import write_table
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_exports, read_table
 
 BANK_COLUMNS = ["ledger_id", "account_kind", "export_id", "row_no", "date", "description", "type", "amount"]
 CHECKING_COLUMNS = [
@@ -116,7 +116,7 @@ def new_rows_by_content(incoming: DataFrame, history: DataFrame, cols: list[str]
 
 
 def _load(spark: SparkSession, root: str) -> LoadResult:
-    return load_bank_exports(read_table(spark, root, "bank_rows"))
+    return load_bank_exports(read_exports(spark, root, "bank_rows"))
 
 
 def bank_export_load_query(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +162,7 @@ def latest_split_query(spark: SparkSession, root: str) -> DataFrame:
 
 def category_path_query(spark: SparkSession, root: str) -> DataFrame:
     """Category path of every distinct bank description per household."""
-    desc = read_table(spark, root, "bank_rows").select("ledger_id", "description").distinct()
+    desc = read_exports(spark, root, "bank_rows").select("ledger_id", "description").distinct()
     keyed = category_keys(desc, alias_keys(read_table(spark, root, "description_aliases")))
     out = resolve_paths(keyed, read_table(spark, root, "category_paths"))
     return out.select("ledger_id", "description", "key", "level1", "level2", "level3", F.col("depth").cast("int").alias("depth"))
@@ -183,7 +183,7 @@ def savings_monthly_query(spark: SparkSession, root: str) -> DataFrame:
 
 def new_rows_by_content_query(spark: SparkSession, root: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Bank rows of files from ``cut`` on that repeat no earlier row in every data column."""
-    typed = type_bank_rows(read_table(spark, root, "bank_rows"))
+    typed = type_bank_rows(read_exports(spark, root, "bank_rows"))
     typed = typed.filter(F.col("date").isNotNull() & F.col("amount").isNotNull())
     cut_lit = F.lit(cut).cast("timestamp_ntz")
     history = typed.filter(F.col("file_time") < cut_lit)

@@ -32,14 +32,15 @@ from ledgerloom.operators.merchants import (
     match_by_note,
     match_merchants,
     resolve_ambiguous,
+    stub_rules,
     unknown_merchants,
 )
 from ledgerloom.operators.trips import reclassify_travel, tag_trips, trip_days
 from ledgerloom.session import run_dir
 from ledgerloom.sources.config import closing_days, typed_trips
 from ledgerloom.sources.exports import LoadResult, load_card_exports
-from ledgerloom.sources.sinks import export_report, read_latest, write_table, write_version
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.sinks import append_table, export_report, read_latest, write_table, write_version
+from ledgerloom.sources.tables import read_exports, read_table
 
 CARD_LEDGER_COLUMNS = [
     "ledger_id",
@@ -79,16 +80,26 @@ STRICT_LEDGER_COLUMNS = [
 # DataFrame-level pipeline
 
 
+def match_descriptions(rows: DataFrame, rules: DataFrame, direction: str = "both") -> DataFrame:
+    """Merchant match of each distinct household description: ``ledger_id, description, text, store, ...``.
+
+    The matching text (title case less processor tokens) is computed once per
+    distinct description, after the shuffle of the distinct, rather than on
+    every transaction.
+    """
+    descs = rows.select("ledger_id", "description").distinct()
+    return match_merchants(card_text(descs), rules, text_col="text", direction=direction)
+
+
 def enrich_card(loaded: DataFrame, rules: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Loaded card rows with store, categories, notes, matched, amount (purchase-positive), spent, refunded.
+    """Loaded card rows with text, store, categories, notes, matched, amount (purchase-positive), spent, refunded.
 
-    ``source`` (the load's valid rows) gives the household texts without
-    recomputing the load.
+    ``source`` (the load's valid rows, which hold the same descriptions)
+    gives the household descriptions without recomputing the load.
     """
-    with_text = card_text(loaded)
-    texts = card_text(source).select("ledger_id", "text") if source is not None else None
-    matched = match_merchants(with_text, rules, text_col="text", texts=texts)
-    return split_refunds(matched.withColumn("amount", -F.col("amount")))
+    matched = match_descriptions(source if source is not None else loaded, rules)
+    rows = loaded.join(matched, ["ledger_id", "description"], "left")
+    return split_refunds(rows.withColumn("amount", -F.col("amount")))
 
 
 def finish_card(enriched: DataFrame, trips: DataFrame, closing: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -108,8 +119,7 @@ def build_card_ledger(
 
 def strict_match(loaded: DataFrame, rules: DataFrame) -> DataFrame:
     """Matching of the older flow: store inside text only, then a note equal to the raw text, then amount bands."""
-    with_text = card_text(loaded)
-    matched = match_merchants(with_text, rules, text_col="text", direction="store_in_text")
+    matched = loaded.join(match_descriptions(loaded, rules, "store_in_text"), ["ledger_id", "description"], "left")
     matched = match_by_note(matched, rules, raw_col="description")
     spent = split_refunds(matched.withColumn("amount", -F.col("amount")))
     return resolve_ambiguous(spent, rules)
@@ -140,7 +150,7 @@ def hold_report(loaded: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _load(spark: SparkSession, root: str) -> LoadResult:
-    return load_card_exports(read_table(spark, root, "card_rows"))
+    return load_card_exports(read_exports(spark, root, "card_rows"))
 
 
 def ledger_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -187,19 +197,20 @@ def card_normalize_query(spark: SparkSession, root: str) -> DataFrame:
 
 def title_case_query(spark: SparkSession, root: str) -> DataFrame:
     """Title-cased description of every raw card line."""
-    rows = read_table(spark, root, "card_rows")
+    rows = read_exports(spark, root, "card_rows")
     return rows.select("export_id", "row_no", title_case("description").alias("title"))
 
 
 def strip_tokens_query(spark: SparkSession, root: str) -> DataFrame:
     """Title-cased card descriptions without processor tokens."""
-    rows = read_table(spark, root, "card_rows")
+    rows = read_exports(spark, root, "card_rows")
     return rows.select("export_id", "row_no", strip_tokens(title_case("description")).alias("cleaned"))
 
 
 def merchant_match_query(spark: SparkSession, root: str) -> DataFrame:
     """Store, category, sub-category and note of each card transaction."""
-    m = match_merchants(card_text(_load(spark, root).kept), read_table(spark, root, "merchant_rules"))
+    load = _load(spark, root)
+    m = load.kept.join(match_descriptions(load.valid, read_table(spark, root, "merchant_rules")), ["ledger_id", "description"], "left")
     return m.select("export_id", "row_no", "ledger_id", "store", "category", "sub_category", "notes", "matched")
 
 
@@ -221,7 +232,8 @@ def trip_days_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tripped(spark: SparkSession, root: str) -> DataFrame:
-    enriched = enrich_card(_load(spark, root).kept, read_table(spark, root, "merchant_rules"))
+    load = _load(spark, root)
+    enriched = enrich_card(load.kept, read_table(spark, root, "merchant_rules"), load.valid)
     return reclassify_travel(tag_trips(enriched, typed_trips(read_table(spark, root, "trips"))))
 
 
@@ -308,7 +320,8 @@ def review_queue(enriched: DataFrame, review_categories: tuple[str, ...] = ("Sho
 
 def review_queue_query(spark: SparkSession, root: str) -> DataFrame:
     """Card purchases at Shopping stores waiting for a category decision."""
-    return review_queue(enrich_card(_load(spark, root).kept, read_table(spark, root, "merchant_rules")))
+    load = _load(spark, root)
+    return review_queue(enrich_card(load.kept, read_table(spark, root, "merchant_rules"), load.valid))
 
 
 def apply_reviews(ledger: DataFrame, decisions: DataFrame, choices: DataFrame) -> DataFrame:
@@ -347,17 +360,14 @@ def ambiguous_stores_query(spark: SparkSession, root: str) -> DataFrame:
 def unknown_merchants_query(spark: SparkSession, root: str) -> DataFrame:
     """Stub rules for unmatched card descriptions, appended to a stored lookup copy."""
     rules = read_table(spark, root, "merchant_rules")
-    m = match_merchants(card_text(_load(spark, root).kept), rules)
+    load = _load(spark, root)
+    m = load.kept.join(match_descriptions(load.valid, rules), ["ledger_id", "description"], "left")
     unknown = unknown_merchants(m)
     lookup = run_dir(spark, "merchant_lookup")
     write_table(rules, lookup)
-    from ledgerloom.operators.merchants import stub_rules
-
     unknown_path = f"{lookup}-unknown"
     write_table(unknown, unknown_path)
     stored = spark.read.parquet(unknown_path)
-    from ledgerloom.sources.sinks import append_table
-
     append_table(stub_rules(stored).select(*rules.columns), lookup)
     return stored.select("ledger_id", "description", "n_rows")
 
