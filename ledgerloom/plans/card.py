@@ -327,14 +327,25 @@ def review_queue_query(spark: SparkSession, root: str) -> DataFrame:
 def apply_reviews(ledger: DataFrame, decisions: DataFrame, choices: DataFrame) -> DataFrame:
     """Applies review decisions to ledger rows.
 
-    ``decisions`` has ``ledger_id, export_id, row_no, choice_no, note``. A
-    decision counts only when its number is one of the household's offered
-    choices; then the chosen category goes into ``sub_category`` and the
-    note replaces ``notes`` (even when blank). The category itself stays.
-    Adds ``reviewed``.
+    ``decisions`` has ``ledger_id, export_id, row_no, choice_no, note`` and
+    optionally ``decided_at``. A decision counts only when its number is one
+    of the household's offered choices; then the chosen category goes into
+    ``sub_category`` and the note replaces ``notes`` (even when blank). The
+    category itself stays. When a transaction has several valid decisions
+    the latest (by ``decided_at``, then highest choice number) wins, so the
+    ledger keeps one row per transaction. Adds ``reviewed``.
+
+    The choices (one short list per household) meet the decisions in a
+    join on ``(ledger_id, choice_no)``; the reduced decisions meet the
+    ledger in a join on its key, so no household is gathered in one task.
     """
-    valid = decisions.join(choices, ["ledger_id", "choice_no"], "inner").select(
-        "ledger_id", "export_id", "row_no", F.col("category").alias("_choice"), F.col("note").alias("_note")
+    order = F.col("decided_at") if "decided_at" in decisions.columns else F.lit(None).cast("timestamp")
+    valid = (
+        decisions.select("ledger_id", "export_id", "row_no", "choice_no", "note", order.alias("_at"))
+        .join(choices.select("ledger_id", "choice_no", "category"), ["ledger_id", "choice_no"], "inner")
+        .groupBy("ledger_id", "export_id", "row_no")
+        .agg(F.max(F.struct("_at", "choice_no", "category", "note")).alias("_d"))
+        .select("ledger_id", "export_id", "row_no", F.col("_d.category").alias("_choice"), F.col("_d.note").alias("_note"))
     )
     out = ledger.join(valid, ["ledger_id", "export_id", "row_no"], "left")
     hit = F.col("_choice").isNotNull()
@@ -347,6 +358,17 @@ def apply_reviews(ledger: DataFrame, decisions: DataFrame, choices: DataFrame) -
     ).drop("_choice", "_note")
 
 
+def reviewed_ledger(spark: SparkSession, root: str, decisions: DataFrame) -> DataFrame:
+    """The card ledger of a data folder with a person's review decisions applied.
+
+    ``decisions`` (``ledger_id, export_id, row_no, choice_no, note`` and
+    optionally ``decided_at``) name choices by their number in the
+    household's category list; numbers outside the list are ignored.
+    """
+    choices = category_choices(read_table(spark, root, "merchant_rules"))
+    return apply_reviews(ledger_frame(spark, root), decisions, choices).select(*CARD_LEDGER_COLUMNS, "reviewed")
+
+
 def category_choices_query(spark: SparkSession, root: str) -> DataFrame:
     """Numbered merchant categories per household for reviews."""
     return category_choices(read_table(spark, root, "merchant_rules"))
