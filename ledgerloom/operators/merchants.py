@@ -109,6 +109,59 @@ def match_merchants(
     ).drop("w")
 
 
+def match_rows(
+    rows: DataFrame,
+    rules: DataFrame,
+    key_cols: list[str],
+    text_col: str = "text",
+    direction: str = "both",
+    salts: int = 16,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Adds ``store, category, sub_category, notes, matched`` to rows distinct on ``key_cols``.
+
+    The same match as :func:`match_merchants`, for rows that are already
+    distinct (such as the distinct descriptions of a household): one left
+    theta join against the rules and one aggregate per key, so the rows are
+    computed once and need no join back. After a broadcast of the rules the
+    aggregate reuses the rows' own partitioning (the keys), so it adds no
+    shuffle. ``key_cols`` must include ``ledger_id``.
+    """
+    blank = F.coalesce(strip_ws(text_col) == "", F.lit(True))
+    t = rows.withColumn("_text_lc", F.when(~blank, F.lower(text_col)))
+    r = _rules_frame(rules).withColumnRenamed("ledger_id", "_rule_ledger")
+    if direction not in ("both", "store_in_text"):
+        raise ValueError(f"unknown direction {direction!r}")
+
+    def hit(rr: DataFrame) -> Column:
+        h = F.contains(t["_text_lc"], rr["_store_lc"])
+        if direction == "both":
+            h = h | F.contains(rr["_store_lc"], t["_text_lc"])
+        return (t["ledger_id"] == rr["_rule_ledger"]) & h
+
+    if fits_broadcast(r, max_broadcast_rows):
+        rb = F.broadcast(r)
+        joined = t.join(rb, hit(rb), "left")
+    else:
+        salted_left = t.withColumn("_salt", F.pmod(F.xxhash64(text_col), F.lit(salts)))
+        salted_right = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        cond = hit(salted_right) & (salted_left["_salt"] == salted_right["_salt"])
+        joined = salted_left.join(salted_right, cond, "left")
+    others = [c for c in rows.columns if c not in key_cols]
+    win = joined.groupBy(*[t[c] for c in key_cols]).agg(
+        *[F.any_value(t[c]).alias(c) for c in others],
+        F.min(F.when(F.col("_store_lc").isNotNull(), _winner_struct())).alias("w"),
+    )
+    return win.select(
+        *rows.columns,
+        F.coalesce(F.col("w.store"), F.col(text_col)).alias("store"),
+        F.col("w.category").alias("category"),
+        F.col("w.sub_category").alias("sub_category"),
+        F.col("w.note").alias("notes"),
+        F.col("w").isNotNull().alias("matched"),
+    )
+
+
 def match_by_note(txns: DataFrame, rules: DataFrame, raw_col: str = "description") -> DataFrame:
     """Second pass for unmatched rows: the rule whose note equals the raw text exactly.
 

@@ -30,7 +30,7 @@ from ledgerloom.operators.merchants import (
     ambiguous_stores,
     category_choices,
     match_by_note,
-    match_merchants,
+    match_rows,
     resolve_ambiguous,
     stub_rules,
     unknown_merchants,
@@ -88,7 +88,7 @@ def match_descriptions(rows: DataFrame, rules: DataFrame, direction: str = "both
     every transaction.
     """
     descs = rows.select("ledger_id", "description").distinct()
-    return match_merchants(card_text(descs), rules, text_col="text", direction=direction)
+    return match_rows(card_text(descs), rules, ["ledger_id", "description"], text_col="text", direction=direction)
 
 
 def enrich_card(loaded: DataFrame, rules: DataFrame, source: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgerloom.operators.brokerage import (
 )
 from ledgerloom.operators.budgets import budget_curve, budget_vs_actual, cycle_spend, cycle_spine, drop_zero_series
 from ledgerloom.operators.card import assign_cycle, flag_rolling, split_refunds
-from ledgerloom.operators.merchants import best_rule, match_merchants, rule_hits
+from ledgerloom.operators.merchants import best_rule, match_merchants, match_rows, rule_hits
 from ledgerloom.operators.trips import reclassify_travel, tag_trips
 
 L = 1  # one household
@@ -101,6 +101,10 @@ def test_merchant_match_equals_brute_force_on_broadcast_and_salted_paths(spark):
         hits = rule_hits(t, r, max_broadcast_rows=limit, salts=4)
         got = {row["text"]: row["w"]["store"] for row in best_rule(hits).collect()}
         assert {k: v for k, v in expected.items() if v is not None} == got
+        rows = match_rows(t.distinct(), r, ["ledger_id", "text"], max_broadcast_rows=limit, salts=4).collect()
+        assert len(rows) == len(set(texts))
+        assert {row["text"]: row["store"] if row["matched"] else None for row in rows} == expected
+        assert all(row["store"] == row["text"] for row in rows if not row["matched"])
 
 
 def test_split_refunds(spark):
