@@ -117,31 +117,43 @@ def build_card_ledger(
     return finish_card(enrich_card(loaded, rules, source), trips, closing, source).select(*CARD_LEDGER_COLUMNS)
 
 
-def strict_match(loaded: DataFrame, rules: DataFrame) -> DataFrame:
-    """Matching of the older flow: store inside text only, then a note equal to the raw text, then amount bands."""
-    matched = loaded.join(match_descriptions(loaded, rules, "store_in_text"), ["ledger_id", "description"], "left")
+def strict_match(loaded: DataFrame, rules: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Matching of the older flow: store inside text only, then a note equal to the raw text, then amount bands.
+
+    ``source`` (the load's valid rows) gives the household descriptions
+    without recomputing the load.
+    """
+    descs = match_descriptions(source if source is not None else loaded, rules, "store_in_text")
+    matched = loaded.join(descs, ["ledger_id", "description"], "left")
     matched = match_by_note(matched, rules, raw_col="description")
     spent = split_refunds(matched.withColumn("amount", -F.col("amount")))
     return resolve_ambiguous(spent, rules)
 
 
-def build_strict_ledger(loaded: DataFrame, rules: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The older card flow: ``(posted ledger, unknown merchants of held households)``.
+def post_strict(matched: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Posting of the older flow from strictly matched rows: ``(posted ledger, unknown merchants)``.
 
     A household with any row still unmatched posts nothing; its unknown
-    descriptions are listed instead. Other households post every row.
+    descriptions are listed instead. Other households post every row. The
+    held households come from a per-household aggregate joined back.
     """
-    m = strict_match(loaded, rules)
-    held = m.filter(~F.col("matched")).select("ledger_id").distinct()
-    posted = m.join(held, ["ledger_id"], "left_anti")
+    held = matched.groupBy("ledger_id").agg(F.bool_or(~F.col("matched")).alias("_held")).filter("_held").drop("_held")
+    posted = matched.join(held, ["ledger_id"], "left_anti")
     posted = flag_rolling(reclassify_travel(tag_trips(posted, trips))).select(*STRICT_LEDGER_COLUMNS)
-    unknown = unknown_merchants(m.join(held, ["ledger_id"], "left_semi"))
+    unknown = unknown_merchants(matched.join(held, ["ledger_id"], "left_semi"))
     return posted, unknown
 
 
-def hold_report(loaded: DataFrame, rules: DataFrame) -> DataFrame:
+def build_strict_ledger(
+    loaded: DataFrame, rules: DataFrame, trips: DataFrame, source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The older card flow: ``(posted ledger, unknown merchants of held households)``."""
+    return post_strict(strict_match(loaded, rules, source), trips)
+
+
+def hold_report(loaded: DataFrame, rules: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Households held back by the older flow: distinct unknown texts and unmatched rows."""
-    m = strict_match(loaded, rules).filter(~F.col("matched"))
+    m = strict_match(loaded, rules, source).filter(~F.col("matched"))
     return m.groupBy("ledger_id").agg(F.count_distinct("text").alias("n_unknown"), F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -289,13 +301,16 @@ def cycle_totals_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_ledger_strict_query(spark: SparkSession, root: str) -> DataFrame:
-    """The older card flow; held households' unknown merchants are written beside it."""
-    posted, unknown = build_strict_ledger(
-        _load(spark, root).kept,
-        read_table(spark, root, "merchant_rules"),
-        typed_trips(read_table(spark, root, "trips")),
-    )
+    """The older card flow; held households' unknown merchants are written beside it.
+
+    The strictly matched rows feed both outputs, so they are stored once in
+    the run's folder and both outputs are built from the stored copy.
+    """
+    load = _load(spark, root)
+    matched = strict_match(load.kept, read_table(spark, root, "merchant_rules"), load.valid)
     base = run_dir(spark, "card_ledger_strict")
+    write_table(matched, f"{base}/matched")
+    posted, unknown = post_strict(spark.read.schema(matched.schema).parquet(f"{base}/matched"), typed_trips(read_table(spark, root, "trips")))
     write_table(unknown, f"{base}/unknown_merchants")
     write_table(posted, f"{base}/ledger", ["ledger_id"])
     return spark.read.schema(posted.schema).parquet(f"{base}/ledger").select(*STRICT_LEDGER_COLUMNS)
@@ -303,7 +318,8 @@ def card_ledger_strict_query(spark: SparkSession, root: str) -> DataFrame:
 
 def strict_hold_query(spark: SparkSession, root: str) -> DataFrame:
     """Households held back by the older flow, with their unknown merchant counts."""
-    return hold_report(_load(spark, root).kept, read_table(spark, root, "merchant_rules"))
+    load = _load(spark, root)
+    return hold_report(load.kept, read_table(spark, root, "merchant_rules"), load.valid)
 
 
 def review_queue(enriched: DataFrame, review_categories: tuple[str, ...] = ("Shopping",), decisions: DataFrame | None = None) -> DataFrame:
