@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.merchants import category_choices
 from ledgerloom.plans.card import apply_reviews
+from ledgerloom.plans.reports import quarantine_summary
 from ledgerloom.sources.exports import load_card_exports
 from ledgerloom.sources.grid import read_range, read_section
 from ledgerloom.sources.sinks import read_latest, write_table, write_version
@@ -61,6 +62,12 @@ def test_load_counts_overlapping_and_resent_files_once(spark):
     assert amounts[(11, 3)] == D("-1234.50")
 
 
+def test_quarantine_summary_counts_bad_lines_per_file(spark):
+    load = load_card_exports(spark.createDataFrame(raw_rows() + raw_rows(), RAW))
+    got = sorted((r["export_id"], r["n_lines"], r["n_bad_date"], r["n_bad_amount"]) for r in quarantine_summary({"card": load.quarantine}).collect())
+    assert got == [(10, 1, 0, 1), (11, 1, 1, 0)]
+
+
 def test_loading_twice_equals_loading_once_and_households_stand_alone(spark):
     once = load_card_exports(spark.createDataFrame(raw_rows(), RAW)).kept
     twice = load_card_exports(spark.createDataFrame(raw_rows() + raw_rows(), RAW)).kept
