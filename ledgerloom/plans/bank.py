@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import month_start
+from ledgerloom.functions import MONEY, month_start
 from ledgerloom.operators.banking import (
     OverrideRule,
     allocate_buckets,
@@ -147,6 +147,28 @@ def checking_ledger_query(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ledger.schema).parquet(f"{base}/ledger").select(*CHECKING_COLUMNS)
 
 
+def category_months(ledger: DataFrame) -> DataFrame:
+    """Checking money in and out per household, calendar month and category path.
+
+    Savings transfers count per bucket (level 2) after the split. Rows
+    without a category path are grouped under NULL levels, so every amount
+    is counted once. A grouped aggregate with partial aggregation before
+    the shuffle; a busy household spreads over its months and paths.
+    """
+    amount = F.col("amount")
+    return ledger.groupBy("ledger_id", month_start("date").alias("month"), "level1", "level2", "level3").agg(
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast(MONEY).alias("money_in"),
+        F.coalesce(-F.sum(F.when(amount < 0, amount)), F.lit(0)).cast(MONEY).alias("money_out"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def category_months_query(spark: SparkSession, root: str) -> DataFrame:
+    """Checking money in and out per household, month and three-level category path."""
+    splits = typed_splits(read_table(spark, root, "savings_splits"))
+    return category_months(allocate_buckets(_checking(spark, root), latest_split(splits)))
+
+
 def savings_allocation_query(spark: SparkSession, root: str) -> DataFrame:
     """Checking transfers to savings, split into one row per bucket."""
     splits = typed_splits(read_table(spark, root, "savings_splits"))

@@ -71,3 +71,12 @@ def test_card_ledger_rows_do_not_depend_on_other_households(spark, data_dir):
     )
     mine = ledger.filter(F.col("ledger_id") == some).select(*cols)
     assert mine.exceptAll(alone.select(*cols)).count() == 0 and alone.select(*cols).exceptAll(mine).count() == 0
+
+
+def test_checking_category_months_count_every_ledger_amount_once(spark, root):
+    ledger = bank.checking_ledger_query(spark, root)
+    months = bank.category_months_query(spark, root)
+    total = ledger.agg(F.sum("amount")).first()[0]
+    net = months.agg(F.sum(F.col("money_in") - F.col("money_out"))).first()[0]
+    assert total == net
+    assert months.agg(F.sum("n_rows")).first()[0] == ledger.count()
