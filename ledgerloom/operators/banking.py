@@ -244,3 +244,26 @@ def apply_overrides(df: DataFrame, rules: Sequence[OverrideRule]) -> DataFrame:
         test = F.coalesce(test, F.lit(False))
         df = df.withColumns({c: F.when(test, F.lit(v)).otherwise(F.col(c)) for c, v in rule.sets.items()})
     return df
+
+
+# ---------------------------------------------------------------------------
+# Running balances
+
+
+def running_balance(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "amount", out: str = "balance") -> DataFrame:
+    """Adds ``out``: the running sum of ``value`` per ``keys`` over all time, in ``order`` (row included).
+
+    The sum is split into a running sum within each calendar month of
+    ``date`` (a window over one month of one series) and the total of all
+    earlier months (a window over the series' monthly totals), so no task
+    holds a whole long series.
+    """
+    keys = list(keys)
+    df = df.withColumn("_month", F.trunc("date", "month")).repartition(*keys, "_month")
+    w_month = Window.partitionBy(*keys, "_month").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_in_month", F.sum(value).over(w_month))
+    monthly = df.groupBy(*keys, "_month").agg(F.sum(value).alias("_mt"))
+    w_prior = Window.partitionBy(*keys).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    monthly = monthly.select(*keys, "_month", F.coalesce(F.sum("_mt").over(w_prior), F.lit(0)).alias("_prior"))
+    joined = df.join(monthly, [*keys, "_month"], "left")
+    return joined.withColumn(out, (F.col("_prior") + F.col("_in_month")).cast(MONEY)).drop("_month", "_in_month", "_prior")

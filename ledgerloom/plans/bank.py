@@ -24,6 +24,7 @@ from ledgerloom.operators.banking import (
     label_savings,
     latest_split,
     resolve_paths,
+    running_balance,
 )
 from ledgerloom.session import run_dir
 from ledgerloom.sources.config import alias_keys, typed_splits
@@ -169,6 +170,26 @@ def category_months_query(spark: SparkSession, root: str) -> DataFrame:
     return category_months(allocate_buckets(_checking(spark, root), latest_split(splits)))
 
 
+def bucket_balances(ledger: DataFrame, level1: str = "Savings") -> DataFrame:
+    """Running total moved into each savings bucket, per household, from the split checking transfers.
+
+    A transfer out of checking (negative there) adds to its bucket, and one
+    back into checking takes from it. Rows in date order, ties by file and
+    line. Columns: ``ledger_id, bucket, date, export_id, row_no, moved, balance``.
+    """
+    moves = ledger.filter(F.coalesce(F.col("level1") == level1, F.lit(False)) & F.col("level2").isNotNull()).select(
+        "ledger_id", F.col("level2").alias("bucket"), "date", "export_id", "row_no", (-F.col("amount")).cast(MONEY).alias("moved")
+    )
+    out = running_balance(moves, ["ledger_id", "bucket"], ["date", "export_id", "row_no"], value="moved")
+    return out.select("ledger_id", "bucket", "date", "export_id", "row_no", "moved", "balance")
+
+
+def bucket_balances_query(spark: SparkSession, root: str) -> DataFrame:
+    """Running total moved into each household's savings buckets by checking transfers."""
+    splits = typed_splits(read_table(spark, root, "savings_splits"))
+    return bucket_balances(allocate_buckets(_checking(spark, root), latest_split(splits)))
+
+
 def savings_allocation_query(spark: SparkSession, root: str) -> DataFrame:
     """Checking transfers to savings, split into one row per bucket."""
     splits = typed_splits(read_table(spark, root, "savings_splits"))

@@ -80,3 +80,12 @@ def test_checking_category_months_count_every_ledger_amount_once(spark, root):
     net = months.agg(F.sum(F.col("money_in") - F.col("money_out"))).first()[0]
     assert total == net
     assert months.agg(F.sum("n_rows")).first()[0] == ledger.count()
+
+
+def test_bucket_balances_end_at_each_bucket_total(spark, root):
+    bal = bank.bucket_balances_query(spark, root)
+    keys = ["ledger_id", "bucket"]
+    totals = bal.groupBy(*keys).agg(F.sum("moved").alias("total"), F.max(F.struct("date", "export_id", "row_no")).alias("last"))
+    last = bal.join(totals, keys).filter(F.struct("date", "export_id", "row_no") == F.col("last"))
+    assert last.filter(F.col("balance") != F.col("total")).count() == 0
+    assert last.count() == totals.count()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_date, parse_money, strip_tokens, title_case
-from ledgerloom.operators.banking import allocate_buckets, latest_split
+from ledgerloom.operators.banking import allocate_buckets, latest_split, running_balance
 from ledgerloom.operators.brokerage import (
     activity_names,
     extend_target,
@@ -273,3 +273,13 @@ def test_lag_target_steps_from_previous_ytd(spark):
     series = lag_target(monthly_ytd(monthly, ["ledger_id", "holder"]), "100")
     got = [(r["ytd"], r["target"]) for r in series.orderBy("month").collect()]
     assert got == [(D("50"), D("100")), (D("250"), D("150")), (D("30"), D("350"))]
+
+
+def test_running_balance_carries_across_months(spark):
+    rows = spark.createDataFrame(
+        [(L, "A", d("2024-01-05"), 1, D("10")), (L, "A", d("2024-01-05"), 2, D("5")), (L, "A", d("2024-03-01"), 3, D("-4")),
+         (L, "B", d("2024-02-01"), 4, D("7")), (2, "A", d("2024-01-01"), 5, D("1"))],
+        "ledger_id bigint, bucket string, date date, row_no int, amount decimal(18,2)",
+    )
+    got = {r["row_no"]: r["balance"] for r in running_balance(rows, ["ledger_id", "bucket"], ["date", "row_no"]).collect()}
+    assert got == {1: D("10"), 2: D("15"), 3: D("11"), 4: D("7"), 5: D("1")}
