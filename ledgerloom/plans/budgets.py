@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import MONEY
+from ledgerloom.functions import MONEY, parse_date
 from ledgerloom.operators.budgets import (
     annualize_goals,
     budget_curve,
@@ -21,8 +21,9 @@ from ledgerloom.operators.budgets import (
     pay_plan,
 )
 from ledgerloom.operators.joins import join_small
-from ledgerloom.plans.card import ledger_frame
-from ledgerloom.sources.config import budgets, closing_days
+from ledgerloom.plans.card import build_card_ledger, ledger_frame
+from ledgerloom.sources.config import budgets, closing_days, typed_trips
+from ledgerloom.sources.exports import load_card_exports
 from ledgerloom.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2024, 6, 25)
@@ -39,10 +40,36 @@ def build_budget_vs_actual(
     return budget_vs_actual(curve, spend, as_of)
 
 
+def cycle_ledger(spark: SparkSession, root: str, closing: DataFrame, as_of: dt.date) -> DataFrame:
+    """The card ledger rows dated within each household's current cycle, built from those days' lines only.
+
+    The load compares a line only with lines of the same household and date
+    (the date is part of its key), and the merchant match, trips and budget
+    bucket of a row depend only on its own description and date. So loading
+    just the raw lines dated in the cycle gives exactly the full ledger's
+    rows of those days, while the load, the match and everything after run
+    on one cycle of lines instead of the whole history. The cycle days (at
+    most 31 per household) filter the lines in a semi join, broadcast after
+    a size check.
+    """
+    days = cycle_spine(closing, as_of).select("ledger_id", F.col("date").alias("_day"))
+    raw = read_table(spark, root, "card_rows").withColumn("_day", parse_date("transaction_date"))
+    lines = join_small(raw, days, ["ledger_id", "_day"], "left_semi").drop("_day")
+    load = load_card_exports(lines)
+    return build_card_ledger(
+        load.kept,
+        read_table(spark, root, "merchant_rules"),
+        typed_trips(read_table(spark, root, "trips")),
+        closing,
+        load.valid,
+    )
+
+
 def _bva(spark: SparkSession, root: str, as_of: dt.date, exclude: tuple[str, ...]) -> DataFrame:
+    closing = closing_days(read_table(spark, root, "key_days"))
     return build_budget_vs_actual(
-        ledger_frame(spark, root),
-        closing_days(read_table(spark, root, "key_days")),
+        cycle_ledger(spark, root, closing, as_of),
+        closing,
         budgets(read_table(spark, root, "budget_lines")),
         as_of,
         exclude,

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import bank, brokerage, card
-from ledgerloom.sources.config import closing_days, typed_trips
+from ledgerloom.plans import budgets as plans_budgets
+from ledgerloom.sources.config import budgets, closing_days, typed_trips
 from ledgerloom.sources.exports import load_card_exports
 from ledgerloom.sources.tables import read_exports, read_table
 
@@ -89,3 +90,13 @@ def test_bucket_balances_end_at_each_bucket_total(spark, root):
     last = bal.join(totals, keys).filter(F.struct("date", "export_id", "row_no") == F.col("last"))
     assert last.filter(F.col("balance") != F.col("total")).count() == 0
     assert last.count() == totals.count()
+
+
+def test_cycle_only_ledger_gives_the_same_budget_against_actual(spark, root):
+    closing = closing_days(read_table(spark, root, "key_days"))
+    budget_rows = budgets(read_table(spark, root, "budget_lines"))
+    as_of = plans_budgets.DEFAULT_AS_OF
+    full = plans_budgets.build_budget_vs_actual(card.ledger_frame(spark, root), closing, budget_rows, as_of, ())
+    fast = plans_budgets.build_budget_vs_actual(plans_budgets.cycle_ledger(spark, root, closing, as_of), closing, budget_rows, as_of, ())
+    assert full.count() > 0
+    assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
