@@ -15,6 +15,7 @@ WITH typed AS (
 ), named AS (
     SELECT *,
         CASE WHEN lower(w[1]) = 'reinvestment' THEN 'Dividend Reinvested'
+             WHEN len(w) >= 2 AND lower(w[1] || ' ' || w[2]) = 'dividend reinvested' THEN 'Dividend Reinvested'
              WHEN len(w) >= 2 AND lower(w[1] || ' ' || w[2]) = 'dividend received' THEN 'Dividend Received' END AS activity
     FROM words
 )
