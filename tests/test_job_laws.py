@@ -7,7 +7,7 @@ nulls, repeated rows and repeated keys.
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import bank, brokerage, card
+from ledgerloom.plans import bank, brokerage, card, reports
 from ledgerloom.plans import budgets as plans_budgets
 from ledgerloom.sources.config import budgets, closing_days, typed_trips
 from ledgerloom.sources.exports import load_card_exports
@@ -100,3 +100,12 @@ def test_cycle_only_ledger_gives_the_same_budget_against_actual(spark, root):
     fast = plans_budgets.build_budget_vs_actual(plans_budgets.cycle_ledger(spark, root, closing, as_of), closing, budget_rows, as_of, ())
     assert full.count() > 0
     assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
+
+
+def test_household_cashflow_keeps_the_card_totals(spark, root):
+    flow = reports.household_cashflow_query(spark, root)
+    ledger = card.ledger_frame(spark, root)
+    got = flow.agg(F.sum("card_spent"), F.sum("card_refunded")).first()
+    want = ledger.agg(F.coalesce(F.sum("spent"), F.lit(0)), F.coalesce(F.sum("refunded"), F.lit(0))).first()
+    assert (got[0], got[1]) == (want[0], want[1])
+    assert flow.groupBy("ledger_id", "month").count().filter("count > 1").count() == 0
