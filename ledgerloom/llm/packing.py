@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,34 +37,52 @@ from ledgerloom.llm.text import raw_text
 PIECE_TYPE = "id {}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, sequence_length long"
 
 
+#: Parts of a text that the tokenizer never merges: lower-case ASCII letters, other ASCII signs and
+#: digits, or else all up to a blank. An apostrophe or a non-ASCII character keeps its surroundings whole.
+_PARTS = re.compile(rb"[a-z]+(?=[ \n!-&(-`{-~]|\Z)|[!-&(-`{-~]+(?=[ \na-z]|\Z)|[^ \n]+")
+
+
 class WordEncoder:
     """Token ids of whole texts as bytes, encoding each distinct word once.
 
-    The tokenizer splits at white space before merging, so a text's ids are those
-    of its words in a row. Blanks and line breaks are removed by its normaliser.
+    The tokenizer lower-cases, drops white space and splits words from signs
+    before it merges letters, so a text's ids are those of its parts in a row.
+    ``keep_words`` bounds the words remembered.
     """
 
-    def __init__(self, tokenizer_json: str, keep_words: int = 300_000) -> None:
+    def __init__(self, tokenizer_json: str, keep_words: int = 1_200_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.keep_words = keep_words
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, raw: bytes) -> bytes:
         """Little-endian unsigned 32-bit ids."""
-        words = text.replace("\n", " ").split(" ")
+        if b"<|" in raw:  # may name a special token, which stands for itself
+            return self._ids([raw])[0]
+        words = _PARTS.findall(raw.lower())
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             if len(self.known) > self.keep_words:
                 self.known.clear()
-            new = [w for w in set(words) if w not in self.known]
-            for word, got in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(got.ids, "<u4").tobytes()
+            new = list(set(words).difference(self.known))
+            self.known.update(zip(new, self._ids(new)))
             return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that its later tasks find the words known."""
+    return WordEncoder(tokenizer_json)
+
+
 def assign(lengths: list[int], capacities: list[int], linear: float, quadratic: float) -> tuple[list[tuple[int, int, int, int, int]], list[tuple[int, int]]]:
     """Pieces (item, start, length, sequence, offset) filling every sequence, and the rests (item, start) left over.
 
@@ -111,7 +131,7 @@ def pack_documents(
     id_type = docs.select(F.col(id_col)).limit(0).toArrow().schema.field(0).type
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         first_id = TaskContext.get().partitionId() << 33
         made = 0
         waiting: list[tuple] = []  # (id, all ids, start of what is not packed yet)
@@ -164,5 +184,5 @@ def pack_documents(
         if waiting:
             yield flush(last=True)
 
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), raw_text(text_col).alias("text"))
     return texts.mapInArrow(pack, fields).withColumnRenamed("id", id_col)
