@@ -118,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     if window <= PERIOD:
         raise ValueError(f"a window needs more than {PERIOD} words")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), raw_text(text_col).alias("text"))
-    known = texts.filter("id is not null")
+    known = texts.filter("id is not null")  # shuffled once for both joins below
     places = repeated_rows(anchor_rows(known, window), after_first=False).groupBy("id").agg(F.collect_set("at").alias("places"))
     later = repeated_rows(window_rows(known.join(places, "id"), window), after_first=True)
     cuts = later.groupBy("id").agg(F.collect_set("at").alias("cuts"))
@@ -138,5 +138,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             out.append((total, total - len(words), b" ".join(words).decode("utf-8", "replace")))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    joined = texts.join(cuts, "id", "left")
+    joined = known.join(cuts, "id", "left").unionByName(texts.filter("id is null"), allowMissingColumns=True)
     return joined.select(F.col("id").alias(id_col), cut("text", "cuts").alias("r")).select(id_col, "r.*")
