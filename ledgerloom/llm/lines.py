@@ -1,18 +1,19 @@
 """Removal of lines that resemble an earlier line, as an exact set-similarity join.
 
-A line is the set of its words: lower-cased, separated by white space. A line is
+A line is the set of its words, as they stand between white space. A line is
 removed when an earlier one, in a document with a smaller id or earlier in the
 same one, has a Jaccard similarity of at least ``similarity``.
 
 Words are ordered from rare to frequent. Two sets that similar share a word
 among the first few of both (the prefix), so only prefix words are joined.
-Filters then drop pairs that cannot be similar: by their lengths, by the words
-left after the shared one, and by a bit signature whose differing bits never
-outnumber the words in which two sets differ. Lines that pass with any other
-line are few; they alone are fetched in full and compared word for word.
+Filters then drop pairs that cannot be similar: by their lengths, and by a bit
+signature whose differing bits never outnumber the words in which two sets
+differ. Lines that pass with any other line are few; they alone are fetched in
+full and compared word for word.
 
-Both joins ask only whether a partner exists, so a large group of alike lines
-never produces its pairs. Equal lines are merged before the joins.
+The first join asks only whether a partner exists, and a line is compared with
+the first line of each of its prefix words before it meets any other. So a large
+group of alike lines never produces its pairs. Equal lines are merged before.
 
 Rarity is the count of a word's hash bucket over all lines; the buckets are
 fixed in number, so this table has the same size for any corpus. Words are told
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerloom.llm.components import stored
 from ledgerloom.session import run_dir
@@ -40,13 +42,14 @@ def text_lines(text: Column) -> Column:
 
 def word_hashes(line: Column) -> Column:
     """Hashes of a line's distinct words."""
-    words = F.array_distinct(F.transform(F.split(F.lower(line), r"\s+"), lambda w: F.xxhash64(w)))
+    words = F.array_distinct(F.transform(F.split(line, r"\s+"), lambda w: F.xxhash64(w)))
     return F.array_remove(words, F.xxhash64(F.lit("")))
 
 
-def bucket_rarity(lines: DataFrame) -> Column:
+def bucket_rarity(texts: DataFrame) -> Column:
     """For each hash bucket the doubled logarithm of its word count, as a constant array."""
-    counts = lines.select(F.explode("words").alias("w")).groupBy(F.pmod("w", F.lit(_BUCKETS)).alias("bucket")).count()
+    words = texts.select(F.explode(F.split("text", r"\s+")).alias("w"))
+    counts = words.groupBy(F.pmod(F.xxhash64("w"), F.lit(_BUCKETS)).alias("bucket")).count()
     levels = ["0"] * _BUCKETS
     for bucket, level in counts.select("bucket", F.floor(2 * F.log2("count")).cast("string")).collect():
         levels[bucket] = level
@@ -61,10 +64,32 @@ def rare_first(words: Column, rarity: Column) -> Column:
 
 def signature(words: Column, shift: int) -> Column:
     """64 bits, each telling whether an odd number of words falls on it."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, shift).bitwiseAND(F.lit(63)).cast("int"))
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(w, shift).bitwiseAND(F.lit(63)).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
+def may_match(a: str, b: str, similarity: float) -> Column:
+    """Whether sizes and signatures allow two lines sharing a prefix word to be similar."""
+    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    shared = (size_a + size_b) * (similarity / (1 + similarity)) - 1e-9
+    differing = F.greatest(*(F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("bits", "more_bits")))
+    return (F.col(f"{a}.word") == F.col(f"{b}.word")) & (F.least(size_a, size_b) >= shared) & (differing <= size_a + size_b - 2 * shared)
+
+
+def prefix_rows(lines: DataFrame) -> DataFrame:
+    """One row per prefix word."""
+    return lines.select("id", "line_no", "size", "bits", "more_bits", F.explode("prefix").alias("word"))
+
+
+def verified(pairs: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
+    """(id, line_no) of lines whose pair with (other, other_no) is similar word for word."""
+    others = whole.select(F.col("id").alias("other"), F.col("line_no").alias("other_no"), F.col("words").alias("other_words"))
+    full = pairs.distinct().join(whole.select("id", "line_no", "words"), ["id", "line_no"]).join(others, ["other", "other_no"])
+    common = F.size(F.array_intersect("words", "other_words"))
+    alike = common >= (F.size("words") + F.size("other_words")) * (similarity / (1 + similarity)) - 1e-9
+    return full.filter(alike).select("id", "line_no").distinct()
+
+
 def prefix(words: Column, similarity: float) -> Column:
     """The first words, of which similar sets share at least one."""
     size = F.size(words)
@@ -76,54 +101,43 @@ def similar_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     folder = run_dir(spark, "lines")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     lines = texts.select("id", F.posexplode(text_lines(F.col("text"))).alias("line_no", "line"))
-    lines = lines.select("id", "line_no", word_hashes(F.col("line")).alias("words")).filter(F.size("words") > 0)
-    rarity = bucket_rarity(lines)
-    ordered = lines.select("id", "line_no", rare_first(F.col("words"), rarity).alias("words"))
-    sets = ordered.select(
-        "id",
-        "line_no",
-        F.xxhash64("words").alias("line"),
-        F.size("words").alias("size"),
-        signature(F.col("words"), 0).alias("bits"),
-        signature(F.col("words"), 6).alias("more_bits"),
-        F.transform(prefix(F.col("words"), similarity), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int")).alias("prefix"),
-    )
-    sets = stored(spark, sets, f"{folder}/sets")
-
-    first = F.min(F.struct("id", "line_no", "size", "bits", "more_bits", "prefix")).alias("f")
-    distinct = sets.groupBy("line").agg(first).select("f.*")
-    words = distinct.select("id", "line_no", "size", "bits", "more_bits", F.posexplode("prefix").alias("at", "word"))
-    a, b = words.alias("a"), words.alias("b")
-    both = F.col("a.size") + F.col("b.size")
-    shared = both * (similarity / (1 + similarity)) - 1e-9
-    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    more_differing = F.bit_count(F.col("a.more_bits").bitwiseXOR(F.col("b.more_bits")))
-    may_match = (
-        (F.col("a.word") == F.col("b.word"))
-        & ((F.col("a.line_no") != F.col("b.line_no")) | (F.col("a.id") != F.col("b.id")))
-        & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= shared)
-        & (F.greatest(differing, more_differing) <= both - 2 * shared)
-    )
-    close = a.join(b, may_match, "left_semi").groupBy("id").agg(F.collect_set("line_no").alias("close"))
-
-    wanted = texts.distinct().join(close, "id").select("id", text_lines(F.col("text")).alias("lines"), F.explode("close").alias("line_no"))
-    wanted = wanted.select("id", "line_no", word_hashes(F.get("lines", F.col("line_no"))).alias("words"))
-    whole = stored(spark, wanted.select("id", "line_no", rare_first(F.col("words"), rarity).alias("words")), f"{folder}/close")
-    keyed = whole.select("id", "line_no", "words", F.explode(prefix(F.col("words"), similarity)).alias("word"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    common = F.size(F.array_intersect("a.words", "b.words"))
-    matches = (
-        (F.col("a.word") == F.col("b.word"))
-        & (F.struct("b.id", "b.line_no") < F.struct("a.id", "a.line_no"))
-        & (common >= (F.size("a.words") + F.size("b.words")) * (similarity / (1 + similarity)) - 1e-9)
-    )
-    alike = a.join(b, matches, "left_semi").select("id", "line_no").distinct()
-
-    earliest = sets.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("f")).select("line", "f.*")
-    resembling = earliest.join(alike.withColumn("alike", F.lit(True)), ["id", "line_no"], "left")
-    resembling = resembling.select("line", F.col("id").alias("first_id"), F.col("line_no").alias("first_no"), F.coalesce("alike", F.lit(False)).alias("alike"))
-    later = F.col("alike") | (F.col("id") != F.col("first_id")) | (F.col("line_no") != F.col("first_no"))
-    return sets.select("id", "line_no", "line").join(resembling, "line").filter(later).select(F.col("id").alias(id_col), "line_no").distinct()
+    lines = lines.select("id", "line_no", word_hashes(F.col("line")).alias("words"))
+    rarity = bucket_rarity(texts)
+
+    def described(lines: DataFrame) -> DataFrame:
+        """Lines with their words from rare to frequent, and what the filters need."""
+        first = F.transform(prefix(F.col("words"), similarity), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+        signatures = [signature(F.col("words"), 0).alias("bits"), signature(F.col("words"), 6).alias("more_bits")]
+        ordered = lines.select("id", "line_no", rare_first(F.col("words"), rarity).alias("words"))
+        return ordered.select("id", "line_no", "words", F.size("words").alias("size"), *signatures, first.alias("prefix"))
+
+    sets = described(lines).withColumn("line", F.xxhash64("words")).drop("words")
+    sets = stored(spark, sets, f"{folder}/sets").filter("size > 0")
+    distinct = sets.groupBy("line").agg(F.min(F.struct("id", "line_no", "size", "bits", "more_bits", "prefix")).alias("f")).select("f.*")
+
+    # lines that pass the filters with any other line, fetched in full
+    a, b = prefix_rows(distinct).alias("a"), prefix_rows(distinct).alias("b")
+    another = (F.col("a.line_no") != F.col("b.line_no")) | (F.col("a.id") != F.col("b.id"))
+    close = a.join(b, may_match("a", "b", similarity) & another, "left_semi").groupBy("id").agg(F.collect_set("line_no").alias("close"))
+    numbered = F.transform(text_lines(F.col("text")), lambda line, at: F.struct(at.alias("line_no"), line.alias("line")))
+    wanted = texts.distinct().join(close, "id").select("id", F.explode(F.filter(numbered, lambda x: F.array_contains("close", x["line_no"]))).alias("l"))
+    whole = stored(spark, described(wanted.select("id", "l.line_no", word_hashes(F.col("l.line")).alias("words"))), f"{folder}/close")
+
+    # most have the first line with one of their prefix words as partner; only the rest meet all earlier lines
+    keyed = prefix_rows(whole)
+    earliest = F.first(F.struct("id", "line_no", "size", "bits", "more_bits", "word")).over(Window.partitionBy("word").orderBy("id", "line_no"))
+    led = keyed.select(F.struct("id", "line_no", "size", "bits", "more_bits", "word").alias("a"), earliest.alias("b"))
+    earlier = F.struct("b.id", "b.line_no") < F.struct("a.id", "a.line_no")
+    pair = [F.col("a.id").alias("id"), F.col("a.line_no").alias("line_no"), F.col("b.id").alias("other"), F.col("b.line_no").alias("other_no")]
+    found = stored(spark, verified(led.filter(may_match("a", "b", similarity) & earlier).select(pair), whole, similarity), f"{folder}/found")
+    rest = prefix_rows(whole.join(found, ["id", "line_no"], "left_anti")).alias("a")
+    alike = found.union(verified(rest.join(keyed.alias("b"), may_match("a", "b", similarity) & earlier).select(pair), whole, similarity))
+
+    firsts = sets.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("f")).select("line", "f.*")
+    firsts = firsts.join(alike.withColumn("alike", F.lit(True)), ["id", "line_no"], "left")
+    firsts = firsts.select("line", F.col("id").alias("first_id"), F.col("line_no").alias("first_no"), "alike")
+    later = F.col("alike").isNotNull() | (F.col("id") != F.col("first_id")) | (F.col("line_no") != F.col("first_no"))
+    return sets.select("id", "line_no", "line").join(firsts, "line").filter(later).select(F.col("id").alias(id_col), "line_no").distinct()
 
 
 def remove_similar_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:

@@ -18,7 +18,7 @@ def test_similar_lines_match_all_pairs(spark):
             lines.append(" ".join(words))
         docs.append((i * 11 % 127, "\n".join(lines)))
     docs += [(1000, None), (1001, ""), (1002, " \n\t\n"), (1003, "ab " * 40_000 + "\nab"), docs[3]]
-    lines = sorted({(k, n, frozenset(line.lower().split())) for k, t in docs for n, line in enumerate((t or "").split("\n"))}, key=lambda x: x[:2])
+    lines = sorted({(k, n, frozenset(line.split())) for k, t in docs for n, line in enumerate((t or "").split("\n"))}, key=lambda x: x[:2])
     gone = {(k, n) for i, (k, n, s) in enumerate(lines) if s and any(5 * len(s & o) >= 4 * len(s | o) for _, _, o in lines[:i] if o)}
     rows = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, line_no string")
     assert {tuple(r) for r in similar_lines(spark, rows).collect()} == gone
