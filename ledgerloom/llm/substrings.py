@@ -37,11 +37,11 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 _ROWS = "hash long, id long, at int"
 
 
-def _rows(parts: list[tuple[int, np.ndarray, bytes]]) -> pa.RecordBatch:
-    """Rows of (id, places, their digests) per document."""
+def _rows(parts: list[tuple[int, np.ndarray, bytes]], bits: int = 64) -> pa.RecordBatch:
+    """Rows of (id, places, their digests) per document; a hash keeps its upper ``bits``."""
     ids = np.repeat(np.array([p[0] for p in parts], np.int64), [len(p[1]) for p in parts])
     places = np.concatenate([p[1] for p in parts]) if parts else np.empty(0, np.int32)
-    hashes = np.frombuffer(b"".join(p[2] for p in parts), "<i8")
+    hashes = np.frombuffer(b"".join(p[2] for p in parts), "<i8") & -(1 << (64 - bits))
     return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids), pa.array(places.astype(np.int32))], ["hash", "id", "at"])
 
 
@@ -63,7 +63,7 @@ def anchor_rows(texts: DataFrame, window: int) -> DataFrame:
                     places = np.arange(len(words) - length + 1, dtype=np.int32)
                     places = places[np.isin(places % PERIOD, COVER)]
                     parts.append((key, places, _hashes(words, places, length)))
-            yield _rows(parts)
+            yield _rows(parts, bits=48)  # anchors only tell where to look, so a chance match is harmless
 
     return texts.mapInArrow(anchors, _ROWS)
 
