@@ -120,8 +120,8 @@ def similar_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     another = (F.col("a.line_no") != F.col("b.line_no")) | (F.col("a.id") != F.col("b.id"))
     close = a.join(b, may_match("a", "b", similarity) & another, "left_semi").groupBy("id").agg(F.collect_set("line_no").alias("close"))
     numbered = F.transform(text_lines(F.col("text")), lambda line, at: F.struct(at.alias("line_no"), line.alias("line")))
-    wanted = texts.distinct().join(close, "id").select("id", F.explode(F.filter(numbered, lambda x: F.array_contains("close", x["line_no"]))).alias("l"))
-    whole = stored(spark, described(wanted.select("id", "l.line_no", word_hashes(F.col("l.line")).alias("words"))), f"{folder}/close")
+    wanted = texts.join(close, "id").select("id", F.explode(F.filter(numbered, lambda x: F.array_contains("close", x["line_no"]))).alias("l"))
+    whole = stored(spark, described(wanted.select("id", "l.*").distinct().select("id", "line_no", word_hashes(F.col("line")).alias("words"))), f"{folder}/close")
 
     # most have the first line with one of their prefix words as partner; only the rest meet all earlier lines
     keyed = prefix_rows(whole)
