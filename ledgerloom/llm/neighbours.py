@@ -174,20 +174,23 @@ def nearest_neighbours(
 
     def score(asks: pd.DataFrame, holds: pd.DataFrame) -> pd.DataFrame:
         if asks.empty or holds.empty:
-            return pd.DataFrame({"asking": [], "class": [], "score": []})
+            return pd.DataFrame({"asking": [], "best": []})
         holds = holds.sort_values("class")
         names, points = holds["class"].to_numpy(), np.stack(holds["vector"])
-        most, out = min(k + 1, len(names)), []
+        most, best = min(k + 1, len(names)), []
         for at in range(0, len(asks), 512):
             found = np.stack(asks["vector"][at : at + 512]) @ points.T
-            best = np.argsort(-found, axis=1, kind="stable")[:, :most]
-            asking = np.repeat(asks["class"].to_numpy()[at : at + 512], most)
-            out.append(pd.DataFrame({"asking": asking, "class": names[best].ravel(), "score": np.take_along_axis(found, best, axis=1).ravel()}))
-        return pd.concat(out)
-
-    scored = left.cogroup(right).applyInPandas(score, f"asking {kind}, class {kind}, score double")
+            order = np.argsort(-found, axis=1, kind="stable")[:, :most]
+            best += [[{"gap": -s[i], "class": names[i]} for i in row] for s, row in zip(found, order)]
+        return pd.DataFrame({"asking": asks["class"].to_numpy(), "best": best})
+
+    # one row per list and query; the lists are merged before anything is spread into rows
+    scored = left.cogroup(right).applyInPandas(score, f"asking {kind}, best array<struct<gap: double, class: {kind}>>")
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, (k + 1) * copies)
+    top = scored.groupBy("asking").agg(merged.alias("best")).select("asking", F.explode("best").alias("b"))
     best_first = Window.partitionBy("asking").orderBy(F.desc("score"), "class")
-    top = scored.groupBy("asking", "class").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(best_first)).filter(F.col("n") <= k + 1)
+    top = top.groupBy("asking", F.col("b.class").alias("class")).agg(F.max(-F.col("b.gap")).alias("score"))
+    top = top.withColumn("n", F.row_number().over(best_first)).filter(F.col("n") <= k + 1)
     named = top.join(classes.select("class", "ids"), "class").select("asking", "score", F.explode("ids").alias("found"))
     nearest = Window.partitionBy("asking").orderBy(F.desc("score"), "found")
     named = named.withColumn("n", F.row_number().over(nearest)).filter(F.col("n") <= k + 1)

@@ -48,7 +48,7 @@ class WordTrie:
 
     def learn(self, words: set[str]) -> None:
         """Score new words. In sorted order each trie node is entered once, from its parent."""
-        new = sorted(words - self.counts.keys())
+        new = sorted(words.difference(self.counts))
         if len(self.counts) + len(new) > self.keep_words:
             self.counts.clear()
             new = sorted(words)
