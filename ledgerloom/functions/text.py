@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,3 +67,36 @@ def first_words(col: Column | str, n: int) -> Column:
     """The first ``n`` white-space-separated words joined by one space."""
     words = F.split(strip_ws(_c(col)), r"\s+")
     return F.array_join(F.slice(words, 1, n), " ")
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """One rewrite step: texts containing any of ``texts`` become ``whole``, or lose those characters if it is None."""
+
+    texts: tuple[str, ...]
+    whole: str | None = None
+
+
+#: Clean-up of card descriptions before matching, in order.
+CARD_REWRITES = (
+    Rewrite(("payment thank you-mobile",), "Credit Card Paid"),
+    Rewrite((".com",)),
+    Rewrite(("interest charge",), "Card Fee"),
+    Rewrite(("late fee", "membership fee", "card fee"), "Fees"),
+)
+
+
+def _replaced(pattern: str, whole: str) -> Callable[[Column], Column]:
+    return lambda value: F.when(value.rlike(pattern), F.lit(whole)).otherwise(value)
+
+
+def rewrite_text(col: Column | str, steps: Sequence[Rewrite]) -> Column:
+    """Applies the steps in order, each to the text left by the one before; case is ignored."""
+    out = _c(col)
+    for step in steps:
+        pattern = "(?iu)" + "|".join(re.escape(t) for t in step.texts)
+        if step.whole is None:
+            out = F.regexp_replace(out, pattern, "")
+        else:
+            out = let(out, _replaced(pattern, step.whole))
+    return out

@@ -104,6 +104,23 @@ def path_index(paths: DataFrame) -> DataFrame:
     return at.groupBy("key", "depth").agg(agreed("level1"), agreed("level2"), agreed("level3"))
 
 
+def expand_paths(df: DataFrame, paths: DataFrame, key_col: str = "key") -> DataFrame:
+    """One row per category path that a key can stand for, with their number ``n_paths``.
+
+    Only paths at the deepest level holding the key count. A key in no path
+    keeps one row with NULL levels and 0.
+    """
+    levels = ["level1", "level2", "level3"]
+    tree = paths.select(levels).distinct()
+    keyed = F.explode(F.array(*[F.struct(F.col(c).alias(key_col), F.lit(i).alias("depth")) for i, c in enumerate(levels, 1)]))
+    found = tree.select(keyed.alias("k"), F.struct(levels).alias("path")).filter(F.col(f"k.{key_col}").isNotNull())
+    at_depth = found.groupBy(F.col(f"k.{key_col}").alias(key_col), F.col("k.depth").alias("depth")).agg(F.collect_set("path").alias("paths"))
+    deepest = at_depth.groupBy(key_col).agg(F.max_by("paths", "depth").alias("paths"))
+    out = df.join(deepest, key_col, "left").withColumn("n_paths", F.coalesce(F.size("paths"), F.lit(0)).cast("long"))
+    out = out.withColumn("n_paths", F.greatest("n_paths", F.lit(0).cast("long")))
+    return out.select(*df.columns, "n_paths", F.explode_outer("paths").alias("path")).select(*df.columns, "path.*", "n_paths")
+
+
 def resolve_paths(df: DataFrame, paths: DataFrame, key_col: str = "key") -> DataFrame:
     """Adds ``level1, level2, level3, depth`` for each row's key; no match leaves them NULL."""
     idx = path_index(paths).withColumnRenamed("key", key_col)

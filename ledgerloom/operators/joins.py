@@ -2,10 +2,9 @@
 
 Fact tables are large and one household may hold a large share of their
 rows, so a shuffle join on ``ledger_id`` alone would send that household to
-one task. Small per-household tables (closing days, budgets, trip days) are
-broadcast instead, but only after their row count is checked against a
-bound. Beyond the bound the join is a plain shuffle join, which adaptive
-query execution can still turn into a broadcast join or split when skewed.
+one task. Joins with small per-household tables (closing days, budgets, trip
+days) carry no hint: Spark broadcasts them while their size in bytes is below
+its own limit, and adaptive execution splits a skewed key beyond it.
 """
 
 from __future__ import annotations
@@ -23,16 +22,8 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str] | Column,
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Joins ``small`` to ``big``; ``small`` is broadcast when its size is proven small."""
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
+def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "left") -> DataFrame:
+    """Joins a per-household table to a fact table; Spark picks the join by the table's size."""
     return big.join(small, on, how)
 
 

@@ -116,16 +116,15 @@ def match_rows(
     text_col: str = "text",
     direction: str = "both",
     salts: int = 16,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Adds ``store, category, sub_category, notes, matched`` to rows distinct on ``key_cols``.
 
     The same match as :func:`match_merchants`, for rows that are already
     distinct (such as the distinct descriptions of a household): one left
     theta join against the rules and one aggregate per key, so the rows are
-    computed once and need no join back. After a broadcast of the rules the
-    aggregate reuses the rows' own partitioning (the keys), so it adds no
-    shuffle. ``key_cols`` must include ``ledger_id``.
+    computed once and need no join back. Texts are salted, so that a household
+    with many of them is spread over ``salts`` tasks. ``key_cols`` must include
+    ``ledger_id``.
     """
     blank = F.coalesce(strip_ws(text_col) == "", F.lit(True))
     t = rows.withColumn("_text_lc", F.when(~blank, F.lower(text_col)))
@@ -139,14 +138,9 @@ def match_rows(
             h = h | F.contains(rr["_store_lc"], t["_text_lc"])
         return (t["ledger_id"] == rr["_rule_ledger"]) & h
 
-    if fits_broadcast(r, max_broadcast_rows):
-        rb = F.broadcast(r)
-        joined = t.join(rb, hit(rb), "left")
-    else:
-        salted_left = t.withColumn("_salt", F.pmod(F.xxhash64(text_col), F.lit(salts)))
-        salted_right = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        cond = hit(salted_right) & (salted_left["_salt"] == salted_right["_salt"])
-        joined = salted_left.join(salted_right, cond, "left")
+    salted_left = t.withColumn("_salt", F.pmod(F.xxhash64(text_col), F.lit(salts)))
+    salted_right = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = salted_left.join(salted_right, hit(salted_right) & (salted_left["_salt"] == salted_right["_salt"]), "left")
     others = [c for c in rows.columns if c not in key_cols]
     win = joined.groupBy(*[t[c] for c in key_cols]).agg(
         *[F.any_value(t[c]).alias(c) for c in others],
@@ -227,6 +221,23 @@ def resolve_ambiguous(
     )
 
 
+def recategorize_by_amount(
+    txns: DataFrame, rules: DataFrame, band_category: str = "Gas", other_category: str = "Food", low: str = "45", high: str = "65"
+) -> DataFrame:
+    """Moves matched purchases to ``band_category`` when ``spent`` lies in [low, high] at a store listed under both categories.
+
+    Their sub-category becomes NULL. All other rows stay as they are.
+    """
+    listed = rules.filter(F.col("category").isin(band_category, other_category)).groupBy("ledger_id", "store")
+    banded = listed.agg(F.count_distinct("category").alias("_n")).filter("_n = 2").select("ledger_id", "store", F.lit(True).alias("_banded"))
+    money = lambda value: F.lit(value).cast("decimal(18,2)")
+    moves = F.coalesce(F.col("_banded") & F.col("matched") & F.col("spent").between(money(low), money(high)), F.lit(False))
+    out = txns.join(banded, ["ledger_id", "store"], "left").withColumn("_moves", moves)
+    return out.withColumns(
+        {"category": F.when(F.col("_moves"), F.lit(band_category)).otherwise(F.col("category")), "sub_category": F.when(~F.col("_moves"), F.col("sub_category"))}
+    ).drop("_banded", "_moves")
+
+
 def category_choices(rules: DataFrame, exclude: tuple[str, ...] = ("Shopping",)) -> DataFrame:
     """Numbered distinct categories per household, offered when reviewing a purchase.
 

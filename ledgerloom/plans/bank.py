@@ -21,6 +21,7 @@ from ledgerloom.operators.banking import (
     apply_overrides,
     category_keys,
     collapse_twins,
+    expand_paths,
     label_savings,
     latest_split,
     resolve_paths,
@@ -211,6 +212,14 @@ def category_path_query(spark: SparkSession, root: str) -> DataFrame:
     return out.select("ledger_id", "description", "key", "level1", "level2", "level3", F.col("depth").cast("int").alias("depth"))
 
 
+def category_expand_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every category path that each household's bank descriptions can stand for."""
+    desc = read_exports(spark, root, "bank_rows").select("ledger_id", "description").distinct()
+    keyed = category_keys(desc, alias_keys(read_table(spark, root, "description_aliases")))
+    out = expand_paths(keyed, read_table(spark, root, "category_paths"))
+    return out.select("ledger_id", "description", "key", "level1", "level2", "level3", "n_paths")
+
+
 def savings_ledger_query(spark: SparkSession, root: str) -> DataFrame:
     """The labelled savings ledger, written and read back."""
     ledger = build_savings_ledger(_load(spark, root).kept)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import month_start, strip_tokens, title_case
+from ledgerloom.functions.text import CARD_REWRITES, rewrite_text
 from ledgerloom.operators.card import (
     assign_budget_bucket,
     assign_cycle,
@@ -31,6 +32,7 @@ from ledgerloom.operators.merchants import (
     category_choices,
     match_by_note,
     match_rows,
+    recategorize_by_amount,
     resolve_ambiguous,
     stub_rules,
     unknown_merchants,
@@ -39,7 +41,7 @@ from ledgerloom.operators.trips import reclassify_travel, tag_trips, trip_days
 from ledgerloom.session import run_dir
 from ledgerloom.sources.config import closing_days, typed_trips
 from ledgerloom.sources.exports import LoadResult, load_card_exports
-from ledgerloom.sources.sinks import append_table, export_report, read_latest, write_table, write_version
+from ledgerloom.sources.sinks import append_table, export_report, read_latest, read_report, write_table, write_version
 from ledgerloom.sources.tables import read_exports, read_table
 
 CARD_LEDGER_COLUMNS = [
@@ -219,6 +221,19 @@ def strip_tokens_query(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("export_id", "row_no", strip_tokens(title_case("description")).alias("cleaned"))
 
 
+def description_rewrite_query(spark: SparkSession, root: str) -> DataFrame:
+    """Card descriptions after the ordered rewrite rules, without processor tokens."""
+    rows = normalize_card(_load(spark, root).kept)
+    return rows.select("export_id", "row_no", strip_tokens(rewrite_text("description", CARD_REWRITES)).alias("cleaned"))
+
+
+def amount_band_query(spark: SparkSession, root: str) -> DataFrame:
+    """Categories after purchases within a store's fuel band are moved to Gas."""
+    load, rules = _load(spark, root), read_table(spark, root, "merchant_rules")
+    banded = recategorize_by_amount(enrich_card(load.kept, rules, load.valid), rules)
+    return banded.select("export_id", "row_no", "store", "category", "sub_category")
+
+
 def merchant_match_query(spark: SparkSession, root: str) -> DataFrame:
     """Store, category, sub-category and note of each card transaction."""
     load = _load(spark, root)
@@ -464,7 +479,7 @@ def report_export_query(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "card_report")
     copy = report_copy(ledger_frame(spark, root))
     export_report(copy, path)
-    return spark.read.option("header", True).schema(copy.schema).csv(path).fillna("")
+    return read_report(spark, path, copy.schema)
 
 
 def monthly_card_totals(ledger: DataFrame) -> DataFrame:

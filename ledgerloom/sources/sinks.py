@@ -79,5 +79,11 @@ def read_latest(spark: SparkSession, table: str, schema: StructType | None = Non
 
 
 def export_report(df: DataFrame, path: str) -> None:
-    """Writes a display copy as comma-separated text files with a header."""
-    df.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    """Writes a display copy as comma-separated text files with a header; edge spaces and line breaks stay."""
+    keep = {"header": True, "emptyValue": "", "escape": '"', "quoteAll": True}
+    df.write.mode("overwrite").options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **keep).csv(path)
+
+
+def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads a display copy back, blanks as empty text."""
+    return spark.read.options(header=True, multiLine=True, escape='"').schema(schema).csv(path).fillna("")

@@ -97,11 +97,11 @@ def test_merchant_match_equals_brute_force_on_broadcast_and_salted_paths(spark):
     ]
     t, r = _match(spark, texts, rules)
     expected = _brute_force(texts, rules)
-    for limit in (2_000_000, 0):
-        hits = rule_hits(t, r, max_broadcast_rows=limit, salts=4)
+    for limit, salts in ((2_000_000, 1), (0, 4)):
+        hits = rule_hits(t, r, max_broadcast_rows=limit, salts=salts)
         got = {row["text"]: row["w"]["store"] for row in best_rule(hits).collect()}
         assert {k: v for k, v in expected.items() if v is not None} == got
-        rows = match_rows(t.distinct(), r, ["ledger_id", "text"], max_broadcast_rows=limit, salts=4).collect()
+        rows = match_rows(t.distinct(), r, ["ledger_id", "text"], salts=salts).collect()
         assert len(rows) == len(set(texts))
         assert {row["text"]: row["store"] if row["matched"] else None for row in rows} == expected
         assert all(row["store"] == row["text"] for row in rows if not row["matched"])
