@@ -13,9 +13,11 @@ Defined cases: a null, empty or blank text has no words and no tokens.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,8 +42,8 @@ class WordTrie:
     """Counts pieces of words; ``keep_words`` bounds the words remembered between calls."""
 
     def __init__(self, pieces: dict[str, float], keep_words: int = 500_000) -> None:
-        self.pieces = pieces
-        self.longest = max(map(len, pieces), default=0)
+        #: every ending of a piece, with the score of those that are pieces themselves
+        self.endings = {p[i:]: None for p in pieces for i in range(len(p))} | pieces
         self.missing = min(pieces.values(), default=0.0) - _MISSING
         self.keep_words = keep_words
         self.counts: dict[str, int] = {}
@@ -53,15 +55,17 @@ class WordTrie:
             self.counts.clear()
             new = sorted(words)
         path, score, count = "", [0.0], [0]
-        pieces, longest, missing = self.pieces, self.longest, self.missing
+        endings, missing = self.endings, self.missing
         for word in new:
             text = WORD_START + word
             shared = len(os.path.commonprefix((path, text)))
             del score[shared + 1 :], count[shared + 1 :]
             for end in range(shared + 1, len(text) + 1):
                 best, number = score[end - 1] + missing, count[end - 1] + len(text[end - 1].encode("utf-8", "replace"))
-                for start in range(max(0, end - longest), end):
-                    found = pieces.get(text[start:end])
+                for start in range(end - 1, -1, -1):
+                    found = endings.get(text[start:end], False)
+                    if found is False:  # no piece ends this way
+                        break
                     if found is not None and score[start] + found > best:
                         best, number = score[start] + found, count[start] + 1
                 score.append(best)
@@ -79,13 +83,19 @@ class WordTrie:
             return len(words), sum(map(self.counts.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_trie(pieces_json: str) -> WordTrie:
+    """One trie per Python worker, so that its later tasks find the words counted."""
+    return WordTrie(json.loads(pieces_json))
+
+
 def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_path: str | None = None) -> DataFrame:
     """(id, n_words, n_tokens) per document; the vocabulary defaults to ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
-    pieces = docs.sparkSession.sparkContext.broadcast(zipf_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    pieces = docs.sparkSession.sparkContext.broadcast(json.dumps(zipf_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))))
 
     @F.pandas_udf("n_words long, n_tokens long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        trie = WordTrie(pieces.value)
+        trie = shared_trie(pieces.value)
         for texts in batches:
             for at in range(0, len(texts), 500):
                 # one walk for the words of many texts shares more prefixes
