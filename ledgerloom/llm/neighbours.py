@@ -136,8 +136,9 @@ def nearest_neighbours(
     graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(sample, count)))
 
     def lists(points: np.ndarray, most: int, ratio: float) -> list[np.ndarray]:
-        near, gaps = graph.value.nearest(points, most)
-        return [n[g <= ratio * g[0] + 1e-6] for n, g in zip(near, gaps)]
+        # both sides walk equally wide, so that a vector is stored where its queries look
+        near, gaps = graph.value.nearest(points, max_lists)
+        return [n[:most][g[:most] <= ratio * g[0] + 1e-6] for n, g in zip(near, gaps)]
 
     def routed(stored_side: bool):
         def route(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
