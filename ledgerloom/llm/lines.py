@@ -6,8 +6,9 @@ same one, has a Jaccard similarity of at least ``similarity``.
 
 Words are ordered from rare to frequent. Two sets that similar share a word
 among the first few of both (the prefix), so only prefix words are joined.
-Filters then drop pairs that cannot be similar: by their lengths, and by a bit
-signature whose differing bits never outnumber the words in which two sets
+Filters then drop pairs that cannot be similar: by their lengths, by the places
+of the shared word, after which too few words may be left to share, and by bit
+signatures whose differing bits never outnumber the words in which two sets
 differ. Lines that pass with any other line are few; they alone are fetched in
 full and compared word for word.
 
@@ -15,9 +16,9 @@ The first join asks only whether a partner exists, and a line is compared with
 the first line of each of its prefix words before it meets any other. So a large
 group of alike lines never produces its pairs. Equal lines are merged before.
 
-Rarity is the count of a word's hash bucket over all lines; the buckets are
-fixed in number, so this table has the same size for any corpus. Words are told
-apart by 57 bits of their hash.
+Rarity is the count of a word's hash bucket over all texts, as one of 16 levels;
+the buckets are fixed in number, so this table has the same size for any corpus.
+Words are told apart by 59 bits of their hash.
 
 Defined cases: a null text is one empty line; lines without a word always stay;
 rows that repeat an id and its text don't count as earlier copies of each other.
@@ -32,7 +33,9 @@ from pyspark.sql.window import Window
 from ledgerloom.llm.components import stored
 from ledgerloom.session import run_dir
 
-_BUCKETS = 1 << 16
+_BUCKETS = 1 << 20
+#: Lines with more words than this also carry a signature of 256 bits.
+_LONG = 64
 
 
 def text_lines(text: Column) -> Column:
@@ -46,39 +49,65 @@ def word_hashes(line: Column) -> Column:
     return F.array_remove(words, F.xxhash64(F.lit("")))
 
 
-def bucket_rarity(texts: DataFrame) -> Column:
-    """For each hash bucket the doubled logarithm of its word count, as a constant array."""
+def bucket_levels(spark: SparkSession, texts: DataFrame, path: str) -> Column:
+    """Frequency levels of all hash buckets as a constant array of numbers, each holding 16 levels of 4 bits.
+
+    Levels are steps of two around the mean count, so they part words alike at any corpus size.
+    """
     words = texts.select(F.explode(F.split("text", r"\s+")).alias("w"))
-    counts = words.groupBy(F.pmod(F.xxhash64("w"), F.lit(_BUCKETS)).alias("bucket")).count()
-    levels = ["0"] * _BUCKETS
-    for bucket, level in counts.select("bucket", F.floor(2 * F.log2("count")).cast("string")).collect():
-        levels[bucket] = level
-    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
+    bucket = F.xxhash64("w").bitwiseAND(F.lit(_BUCKETS - 1)).cast("int")
+    counts = stored(spark, words.groupBy(bucket.alias("bucket")).count(), path)
+    mean = (counts.agg(F.sum("count")).first()[0] or 1) / _BUCKETS
+    level = F.least(F.greatest(F.floor(F.log2(F.col("count") / mean)) + 5, F.lit(0)), F.lit(15)).cast("long")
+    shifted = F.call_function("shiftleft", level, F.col("bucket").bitwiseAND(F.lit(15)) * 4)
+    numbers = ["0"] * (_BUCKETS // 16)
+    for slot, levels in counts.groupBy(F.shiftright("bucket", 4)).agg(F.bit_or(shifted).cast("string")).collect():
+        numbers[slot] = levels
+    return F.split(F.lit(",".join(numbers)), ",").cast("array<long>")
+
+
+def rare_first(words: Column, levels: Column) -> Column:
+    """Words as numbers that sort from rare to frequent, the same way in every line."""
 
+    def number(w: Column) -> Column:
+        slot = F.shiftright(w.bitwiseAND(F.lit(_BUCKETS - 1)), 4).cast("int")
+        level = F.call_function("shiftright", F.get(levels, slot), w.bitwiseAND(F.lit(15)).cast("int") * 4).bitwiseAND(F.lit(15))
+        return F.shiftleft(level, 59).bitwiseOR(F.shiftrightunsigned(w, 5))
 
-def rare_first(words: Column, rarity: Column) -> Column:
-    """Words as numbers that sort from rare to frequent, the same way in every line."""
-    number = lambda w: F.shiftleft(F.get(rarity, F.pmod(w, F.lit(_BUCKETS)).cast("int")).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(w, 7))
     return F.sort_array(F.transform(words, number))
 
 
-def signature(words: Column, shift: int) -> Column:
+def signature(words: Column) -> Column:
     """64 bits, each telling whether an odd number of words falls on it."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(w, shift).bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w.bitwiseAND(F.lit(63)))))
+
+
+def long_signature(words: Column) -> Column:
+    """Signatures of four parts of the words, which tell long lines apart."""
+    part = lambda k: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3)) == k)
+    return F.when(F.size(words) > _LONG, F.array(*(signature(part(k)) for k in range(4))))
 
 
 def may_match(a: str, b: str, similarity: float) -> Column:
-    """Whether sizes and signatures allow two lines sharing a prefix word to be similar."""
+    """Whether two lines that share a prefix word can be similar, by sizes, the word's places and signatures."""
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     shared = (size_a + size_b) * (similarity / (1 + similarity)) - 1e-9
-    differing = F.greatest(*(F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) for bits in ("bits", "more_bits")))
-    return (F.col(f"{a}.word") == F.col(f"{b}.word")) & (F.least(size_a, size_b) >= shared) & (differing <= size_a + size_b - 2 * shared)
+    left = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
+    differing = lambda x, y: F.bit_count(x.bitwiseXOR(y))
+    parts = [differing(F.get(f"{a}.more_bits", F.lit(k)), F.get(f"{b}.more_bits", F.lit(k))) for k in range(4)]
+    most = size_a + size_b - 2 * shared
+    return (
+        (F.col(f"{a}.word") == F.col(f"{b}.word"))
+        & (left >= shared)
+        & (differing(F.col(f"{a}.bits"), F.col(f"{b}.bits")) <= most)
+        & (F.coalesce(sum(parts[1:], parts[0]), F.lit(0)) <= most)
+    )
 
 
 def prefix_rows(lines: DataFrame) -> DataFrame:
-    """One row per prefix word."""
-    return lines.select("id", "line_no", "size", "bits", "more_bits", F.explode("prefix").alias("word"))
+    """One row per prefix word, with its place in the line's order."""
+    return lines.select("id", "line_no", "size", "bits", "more_bits", F.posexplode("prefix").alias("place", "word"))
 
 
 def verified(pairs: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
@@ -101,37 +130,37 @@ def similar_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     folder = run_dir(spark, "lines")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     lines = texts.select("id", F.posexplode(text_lines(F.col("text"))).alias("line_no", "line"))
-    lines = lines.select("id", "line_no", word_hashes(F.col("line")).alias("words"))
-    rarity = bucket_rarity(texts)
-
-    def described(lines: DataFrame) -> DataFrame:
-        """Lines with their words from rare to frequent, and what the filters need."""
-        first = F.transform(prefix(F.col("words"), similarity), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
-        signatures = [signature(F.col("words"), 0).alias("bits"), signature(F.col("words"), 6).alias("more_bits")]
-        ordered = lines.select("id", "line_no", rare_first(F.col("words"), rarity).alias("words"))
-        return ordered.select("id", "line_no", "words", F.size("words").alias("size"), *signatures, first.alias("prefix"))
-
-    sets = described(lines).withColumn("line", F.xxhash64("words")).drop("words")
-    sets = stored(spark, sets, f"{folder}/sets").filter("size > 0")
+    levels = bucket_levels(spark, texts, f"{folder}/buckets")
+    ordered = lines.select("id", "line_no", rare_first(word_hashes(F.col("line")), levels).alias("words"))
+    first = F.transform(prefix(F.col("words"), similarity), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    sets = ordered.select(
+        "id",
+        "line_no",
+        F.xxhash64("words").alias("line"),
+        F.size("words").alias("size"),
+        signature(F.col("words")).alias("bits"),
+        long_signature(F.col("words")).alias("more_bits"),
+        first.alias("prefix"),
+    )
+    sets = stored(spark, sets.filter("size > 0"), f"{folder}/sets")
     distinct = sets.groupBy("line").agg(F.min(F.struct("id", "line_no", "size", "bits", "more_bits", "prefix")).alias("f")).select("f.*")
 
-    # lines that pass the filters with any other line, fetched in full
-    a, b = prefix_rows(distinct).alias("a"), prefix_rows(distinct).alias("b")
+    # prefix words with which a line passes the filters with any other line; these lines are fetched in full
     another = (F.col("a.line_no") != F.col("b.line_no")) | (F.col("a.id") != F.col("b.id"))
-    close = a.join(b, may_match("a", "b", similarity) & another, "left_semi").groupBy("id").agg(F.collect_set("line_no").alias("close"))
-    numbered = F.transform(text_lines(F.col("text")), lambda line, at: F.struct(at.alias("line_no"), line.alias("line")))
-    wanted = texts.join(close, "id").select("id", F.explode(F.filter(numbered, lambda x: F.array_contains("close", x["line_no"]))).alias("l"))
-    whole = stored(spark, described(wanted.select("id", "l.*").distinct().select("id", "line_no", word_hashes(F.col("line")).alias("words"))), f"{folder}/close")
+    matching = prefix_rows(distinct).alias("a").join(prefix_rows(distinct).alias("b"), may_match("a", "b", similarity) & another, "left_semi")
+    close = stored(spark, matching, f"{folder}/close")
+    wanted = lines.join(close.select("id", "line_no").distinct(), ["id", "line_no"], "left_semi").distinct()
+    whole = stored(spark, wanted.select("id", "line_no", word_hashes(F.col("line")).alias("words")), f"{folder}/whole")
 
     # most have the first line with one of their prefix words as partner; only the rest meet all earlier lines
-    keyed = prefix_rows(whole)
-    earliest = F.first(F.struct("id", "line_no", "size", "bits", "more_bits", "word")).over(Window.partitionBy("word").orderBy("id", "line_no"))
-    led = keyed.select(F.struct("id", "line_no", "size", "bits", "more_bits", "word").alias("a"), earliest.alias("b"))
     earlier = F.struct("b.id", "b.line_no") < F.struct("a.id", "a.line_no")
     pair = [F.col("a.id").alias("id"), F.col("a.line_no").alias("line_no"), F.col("b.id").alias("other"), F.col("b.line_no").alias("other_no")]
-    found = stored(spark, verified(led.filter(may_match("a", "b", similarity) & earlier).select(pair), whole, similarity), f"{folder}/found")
-    rest = prefix_rows(whole.join(found, ["id", "line_no"], "left_anti")).alias("a")
-    alike = found.union(verified(rest.join(keyed.alias("b"), may_match("a", "b", similarity) & earlier).select(pair), whole, similarity))
+    earliest = close.groupBy("word").agg(F.min(F.struct("id", "line_no", "size", "bits", "more_bits", "place")).alias("f")).select("word", "f.*")
+    alike = may_match("a", "b", similarity) & earlier
+    found = verified(close.alias("a").join(earliest.alias("b"), alike).select(pair), whole, similarity)
+    found = stored(spark, found, f"{folder}/found")
+    rest = close.join(found, ["id", "line_no"], "left_anti")
+    alike = found.union(verified(rest.alias("a").join(close.alias("b"), alike).select(pair), whole, similarity))
 
     firsts = sets.groupBy("line").agg(F.min(F.struct("id", "line_no")).alias("f")).select("line", "f.*")
     firsts = firsts.join(alike.withColumn("alike", F.lit(True)), ["id", "line_no"], "left")
