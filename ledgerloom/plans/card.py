@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ledgerloom.functions import month_start, strip_tokens, title_case
+from ledgerloom.functions import MONEY, month_start, strip_tokens, title_case
 from ledgerloom.functions.text import CARD_REWRITES, rewrite_text
 from ledgerloom.operators.card import (
     assign_budget_bucket,
@@ -488,3 +489,56 @@ def monthly_card_totals(ledger: DataFrame) -> DataFrame:
         F.coalesce(F.sum("spent"), F.lit(0)).cast("decimal(18,2)").alias("card_spent"),
         F.coalesce(F.sum("refunded"), F.lit(0)).cast("decimal(18,2)").alias("card_refunded"),
     )
+
+
+def recurring_charges(ledger: DataFrame, latest: DataFrame, least_months: int = 3) -> DataFrame:
+    """Runs of consecutive months in which a store charged a household exactly once.
+
+    Refunds neither count nor end a run; rows without a store take no part.
+    ``latest`` has each ledger's latest month, in which an ``active`` run ends.
+    """
+    charges = ledger.filter("spent > 0 and store is not null").groupBy("ledger_id", "store", month_start("date").alias("month"))
+    single = charges.agg(F.count(F.lit(1)).alias("n"), F.max("spent").alias("spent")).filter("n = 1")
+    # months less their position stay the same within a run
+    position = F.row_number().over(Window.partitionBy("ledger_id", "store").orderBy("month"))
+    run = F.year("month") * 12 + F.month("month") - position
+    runs = single.withColumn("run", run).groupBy("ledger_id", "store", "run").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("n_months"),
+        F.min_by("spent", "month").alias("first_amount"),
+        F.max_by("spent", "month").alias("last_amount"),
+        F.sum("spent").cast(MONEY).alias("total"),
+    )
+    active = (F.col("last_month") == F.col("_latest")).alias("active")
+    return runs.filter(F.col("n_months") >= least_months).join(latest, "ledger_id").drop("run").select(*[c for c in runs.columns if c != "run"], active)
+
+
+def recurring_charges_query(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions and other monthly card charges, with their price at the start and now."""
+    return recurring_charges(ledger_frame(spark, root), latest_months(_load(spark, root).valid))
+
+
+def trip_costs(ledger: DataFrame, days: DataFrame) -> DataFrame:
+    """Card spending per household and trip label, in total and per trip day; trips without spending are kept."""
+    zero = F.lit(0).cast(MONEY)
+    costs = ledger.filter("travel is not null").groupBy("ledger_id", F.col("travel").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_txns"), F.sum("spent").cast(MONEY).alias("spent"), F.sum("refunded").cast(MONEY).alias("refunded")
+    )
+    trips = days.groupBy("ledger_id", "label").agg(F.count_distinct("date").alias("n_days")).join(costs, ["ledger_id", "label"], "left")
+    spent, refunded = F.coalesce("spent", zero), F.coalesce("refunded", zero)
+    per_day = F.round((spent - refunded) / F.col("n_days").cast("int"), 2).cast(MONEY)
+    return trips.select(
+        "ledger_id",
+        "label",
+        "n_days",
+        F.coalesce("n_txns", F.lit(0).cast("long")).alias("n_txns"),
+        spent.alias("spent"),
+        refunded.alias("refunded"),
+        per_day.alias("per_day"),
+    )
+
+
+def trip_costs_query(spark: SparkSession, root: str) -> DataFrame:
+    """What each trip cost a household on its card."""
+    return trip_costs(ledger_frame(spark, root), trip_days_query(spark, root))
