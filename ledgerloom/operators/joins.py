@@ -1,4 +1,4 @@
-"""Join helpers that keep per-household joins cheap and skew-proof.
+"""Join helper that keeps per-household joins cheap and skew-proof.
 
 Fact tables are large and one household may hold a large share of their
 rows, so a shuffle join on ``ledger_id`` alone would send that household to
@@ -10,45 +10,8 @@ its own limit, and adaptive execution splits a skewed key beyond it.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest table broadcast to every executor, in rows (per-household config is a
-# handful of columns, so this stays well under a few hundred megabytes).
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, never guessed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str = "left") -> DataFrame:
     """Joins a per-household table to a fact table; Spark picks the join by the table's size."""
     return big.join(small, on, how)
-
-
-def salted_theta_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    condition: Column,
-    salt_of: Column,
-    salts: int,
-    how: str = "inner",
-) -> DataFrame:
-    """Equi-join on ``key`` plus a residual ``condition``, with the left side salted.
-
-    Every left row gets one of ``salts`` salts from ``salt_of``; every right
-    row is repeated once per salt. A hot key is then spread over ``salts``
-    tasks while each left row still meets every right row of its key. The
-    right side must be the small one (it is copied ``salts`` times). The
-    condition must name columns of ``left`` and ``right`` as given.
-    """
-    lsalted = left.withColumn("_salt", F.pmod(salt_of, F.lit(salts)))
-    rsalted = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = lsalted.join(
-        rsalted,
-        (lsalted[key] == rsalted[key]) & (lsalted["_salt"] == rsalted["_salt"]) & condition,
-        how,
-    )
-    return joined.drop(rsalted[key]).drop(lsalted["_salt"]).drop(rsalted["_salt"])

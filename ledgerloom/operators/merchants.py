@@ -9,9 +9,8 @@ first and the longest match does not win.
 
 The match is a theta join, so its cost is texts x rules of one household.
 It runs on *distinct* texts per household, not on transactions, and the
-result is joined back on (ledger_id, text). The rules are broadcast when
-their row count is small; otherwise the texts are salted so a household
-with many texts is spread over many tasks.
+result is joined back on (ledger_id, text). The texts are salted, so a
+household with many texts is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import strip_ws
-from ledgerloom.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, salted_theta_join
 
 RULE_ORDER = ("category", "store", "sub_category", "note")
 
@@ -40,75 +38,6 @@ def _winner_struct() -> Column:
     return F.struct(*[F.col(c) for c in RULE_ORDER])
 
 
-def rule_hits(
-    texts: DataFrame,
-    rules: DataFrame,
-    direction: str = "both",
-    salts: int = 16,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Every (ledger_id, text) pair with each rule it hits.
-
-    ``texts`` has distinct ``ledger_id, text``. ``direction`` is ``both``
-    (store in text or text in store) or ``store_in_text``. Blank stores and
-    texts never hit.
-    """
-    t = texts.filter(strip_ws("text") != "").withColumn("_text_lc", F.lower("text"))
-    r = _rules_frame(rules)
-    store_in_text = F.contains(t["_text_lc"], r["_store_lc"])
-    if direction == "both":
-        hit = store_in_text | F.contains(r["_store_lc"], t["_text_lc"])
-    elif direction == "store_in_text":
-        hit = store_in_text
-    else:
-        raise ValueError(f"unknown direction {direction!r}")
-    if fits_broadcast(r, max_broadcast_rows):
-        rb = F.broadcast(r)
-        hit_b = F.contains(t["_text_lc"], rb["_store_lc"])
-        if direction == "both":
-            hit_b = hit_b | F.contains(rb["_store_lc"], t["_text_lc"])
-        joined = t.join(rb, (t["ledger_id"] == rb["ledger_id"]) & hit_b, "inner").drop(rb["ledger_id"])
-    else:
-        joined = salted_theta_join(t, r, "ledger_id", hit, F.xxhash64("text"), salts)
-    return joined.select(t["ledger_id"], "text", "store", "category", "sub_category", "note")
-
-
-def best_rule(hits: DataFrame) -> DataFrame:
-    """The winning rule per (ledger_id, text): ``ledger_id, text, w`` (a struct)."""
-    return hits.groupBy("ledger_id", "text").agg(F.min(_winner_struct()).alias("w"))
-
-
-def match_merchants(
-    txns: DataFrame,
-    rules: DataFrame,
-    text_col: str = "text",
-    direction: str = "both",
-    salts: int = 16,
-    texts: DataFrame | None = None,
-) -> DataFrame:
-    """Adds ``store, category, sub_category, notes, matched`` to each transaction.
-
-    Unmatched rows keep their text as the store and have NULL categories and
-    notes. Repeated rule rows change nothing. One output row per input row.
-    ``texts`` (``ledger_id, text``) may name a cheaper source of the
-    household texts; it must hold every text of ``txns``.
-    """
-    if texts is None:
-        texts = txns.select("ledger_id", F.col(text_col).alias("text"))
-    texts = texts.select("ledger_id", "text").distinct()
-    win = best_rule(rule_hits(texts, rules, direction, salts))
-    out = txns.join(win.withColumnRenamed("text", text_col), ["ledger_id", text_col], "left")
-    return out.withColumns(
-        {
-            "store": F.coalesce(F.col("w.store"), F.col(text_col)),
-            "category": F.col("w.category"),
-            "sub_category": F.col("w.sub_category"),
-            "notes": F.col("w.note"),
-            "matched": F.col("w").isNotNull(),
-        }
-    ).drop("w")
-
-
 def match_rows(
     rows: DataFrame,
     rules: DataFrame,
@@ -119,9 +48,9 @@ def match_rows(
 ) -> DataFrame:
     """Adds ``store, category, sub_category, notes, matched`` to rows distinct on ``key_cols``.
 
-    The same match as :func:`match_merchants`, for rows that are already
-    distinct (such as the distinct descriptions of a household): one left
-    theta join against the rules and one aggregate per key, so the rows are
+    Unmatched rows keep their text as the store and have NULL categories and
+    notes. Repeated rule rows change nothing. The rows, such as the distinct
+    descriptions of a household, take one left theta join against the rules and one aggregate per key, so the rows are
     computed once and need no join back. Texts are salted, so that a household
     with many of them is spread over ``salts`` tasks. ``key_cols`` must include
     ``ledger_id``.

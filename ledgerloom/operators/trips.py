@@ -2,8 +2,7 @@
 
 A range join is written as an expansion of each trip into its days and an
 equi-join on (ledger_id, date), so it plans as a hash join rather than a
-nested loop. Trip days are few per household and are broadcast when their
-count is proven small.
+nested loop.
 """
 
 from __future__ import annotations

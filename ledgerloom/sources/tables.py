@@ -12,21 +12,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of the data folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def read_exports(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw export table, spread over the cluster's cores when its files give few splits.
-
-    A Parquet file splits only at row-group boundaries, so one large row
-    group is read by one task, and all per-row work before the first
-    shuffle would run there. When the scan has fewer partitions than the
-    default parallelism, rows are spread by a hash of their line identity
-    (``export_id, row_no``) first: even, deterministic on retry, and with no
-    sort (a round-robin spread sorts every row first). Large tables made of
-    many files already have enough splits and are read as they are.
-    """
-    df = read_table(spark, root, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, "export_id", "row_no")
-    return df

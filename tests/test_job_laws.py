@@ -11,7 +11,7 @@ from ledgerloom.plans import bank, brokerage, card, reports
 from ledgerloom.plans import budgets as plans_budgets
 from ledgerloom.sources.config import budgets, closing_days, typed_trips
 from ledgerloom.sources.exports import load_card_exports
-from ledgerloom.sources.tables import read_exports, read_table
+from ledgerloom.sources.tables import read_table
 
 SCALES = ["sf0.01", "odd"]
 
@@ -65,7 +65,7 @@ def test_card_ledger_rows_do_not_depend_on_other_households(spark, data_dir):
     some = ledger.select("ledger_id").distinct().orderBy("ledger_id").limit(1).collect()[0][0]
     cols = [c for c in ledger.columns if c != "ledger_id"]
     alone = card.build_card_ledger(
-        load_card_exports(read_exports(spark, root, "card_rows").filter(F.col("ledger_id") == some)).kept,
+        load_card_exports(read_table(spark, root, "card_rows").filter(F.col("ledger_id") == some)).kept,
         read_table(spark, root, "merchant_rules").filter(F.col("ledger_id") == some),
         typed_trips(read_table(spark, root, "trips")),
         closing_days(read_table(spark, root, "key_days")),

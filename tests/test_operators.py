@@ -21,7 +21,7 @@ from ledgerloom.operators.brokerage import (
 )
 from ledgerloom.operators.budgets import budget_curve, budget_vs_actual, cycle_spend, cycle_spine, drop_zero_series
 from ledgerloom.operators.card import assign_cycle, flag_rolling, split_refunds
-from ledgerloom.operators.merchants import best_rule, match_merchants, match_rows, rule_hits
+from ledgerloom.operators.merchants import match_rows
 from ledgerloom.operators.trips import reclassify_travel, tag_trips
 
 L = 1  # one household
@@ -63,7 +63,7 @@ def _match(spark, texts, rules, **kw):
 
 def test_merchant_match_first_rule_by_category_wins_in_both_directions(spark):
     t, r = _match(spark, ["Acme Fuel 12", "Fuel", "Zed", ""], [("Acme Fuel", "Gas", None, None), ("Acme", "Food", "In", None), ("", "Bills", None, None)])
-    got = {row["text"]: (row["store"], row["category"], row["matched"]) for row in match_merchants(t, r).collect()}
+    got = {row["text"]: (row["store"], row["category"], row["matched"]) for row in match_rows(t, r, ["ledger_id", "text"]).collect()}
     assert got["Acme Fuel 12"] == ("Acme", "Food", True)
     assert got["Fuel"] == ("Acme Fuel", "Gas", True)
     assert got["Zed"] == ("Zed", None, False)
@@ -82,7 +82,7 @@ def _brute_force(texts, rules):
     return out
 
 
-def test_merchant_match_equals_brute_force_on_broadcast_and_salted_paths(spark):
+def test_merchant_match_equals_brute_force_with_and_without_broadcasts(spark):
     # Made-up merchant texts with case, spacing and overlap differences.
     texts = ["JOES CAFE #12", "joes cafe", "Cafe", "Big Mart Fuel", "big mart", "Mart", "  ", "Corner Shop", "Shop", "x"]
     rules = [
@@ -97,11 +97,12 @@ def test_merchant_match_equals_brute_force_on_broadcast_and_salted_paths(spark):
     ]
     t, r = _match(spark, texts, rules)
     expected = _brute_force(texts, rules)
-    for limit, salts in ((2_000_000, 1), (0, 4)):
-        hits = rule_hits(t, r, max_broadcast_rows=limit, salts=salts)
-        got = {row["text"]: row["w"]["store"] for row in best_rule(hits).collect()}
-        assert {k: v for k, v in expected.items() if v is not None} == got
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    for size, salts in ((usual, 1), (usual, 4), ("-1", 4)):
+        spark.conf.set(limit, size)
         rows = match_rows(t.distinct(), r, ["ledger_id", "text"], salts=salts).collect()
+        spark.conf.set(limit, usual)
         assert len(rows) == len(set(texts))
         assert {row["text"]: row["store"] if row["matched"] else None for row in rows} == expected
         assert all(row["store"] == row["text"] for row in rows if not row["matched"])
