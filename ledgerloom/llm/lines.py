@@ -34,8 +34,11 @@ from ledgerloom.llm.components import stored
 from ledgerloom.session import run_dir
 
 _BUCKETS = 1 << 20
-#: Lines with more words than this also carry a signature of 256 bits.
-_LONG = 64
+#: Lines with more words than this also carry signatures of three parts of their words.
+_LONG = 96
+_PARTS = ["part0", "part1", "part2"]
+#: What a prefix row holds of its line for the filters.
+_SHAPE = ["id", "line_no", "size", "bits", *_PARTS]
 
 
 def text_lines(text: Column) -> Column:
@@ -83,10 +86,10 @@ def signature(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w.bitwiseAND(F.lit(63)))))
 
 
-def long_signature(words: Column) -> Column:
-    """Signatures of four parts of the words, which tell long lines apart."""
-    part = lambda k: F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(3)) == k)
-    return F.when(F.size(words) > _LONG, F.array(*(signature(part(k)) for k in range(4))))
+def part_signatures(words: Column) -> list[Column]:
+    """Signatures of three parts of a long line's words, null for others: one signature is too full to tell long lines apart."""
+    part = lambda k: F.filter(words, lambda w: F.shiftright(w, 6) % len(_PARTS) == k)
+    return [F.when(F.size(words) > _LONG, signature(part(k))).alias(name) for k, name in enumerate(_PARTS)]
 
 
 def may_match(a: str, b: str, similarity: float) -> Column:
@@ -94,20 +97,20 @@ def may_match(a: str, b: str, similarity: float) -> Column:
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     shared = (size_a + size_b) * (similarity / (1 + similarity)) - 1e-9
     left = F.least(size_a - F.col(f"{a}.place"), size_b - F.col(f"{b}.place"))
-    differing = lambda x, y: F.bit_count(x.bitwiseXOR(y))
-    parts = [differing(F.get(f"{a}.more_bits", F.lit(k)), F.get(f"{b}.more_bits", F.lit(k))) for k in range(4)]
+    differing = lambda bits: F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}")))
+    parts = [differing(part) for part in _PARTS]
     most = size_a + size_b - 2 * shared
     return (
         (F.col(f"{a}.word") == F.col(f"{b}.word"))
         & (left >= shared)
-        & (differing(F.col(f"{a}.bits"), F.col(f"{b}.bits")) <= most)
+        & (differing("bits") <= most)
         & (F.coalesce(sum(parts[1:], parts[0]), F.lit(0)) <= most)
     )
 
 
 def prefix_rows(lines: DataFrame) -> DataFrame:
     """One row per prefix word, with its place in the line's order."""
-    return lines.select("id", "line_no", "size", "bits", "more_bits", F.posexplode("prefix").alias("place", "word"))
+    return lines.select(*_SHAPE, F.posexplode("prefix").alias("place", "word"))
 
 
 def verified(pairs: DataFrame, whole: DataFrame, similarity: float) -> DataFrame:
@@ -139,11 +142,11 @@ def similar_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         F.xxhash64("words").alias("line"),
         F.size("words").alias("size"),
         signature(F.col("words")).alias("bits"),
-        long_signature(F.col("words")).alias("more_bits"),
+        *part_signatures(F.col("words")),
         first.alias("prefix"),
     )
     sets = stored(spark, sets.filter("size > 0"), f"{folder}/sets")
-    distinct = sets.groupBy("line").agg(F.min(F.struct("id", "line_no", "size", "bits", "more_bits", "prefix")).alias("f")).select("f.*")
+    distinct = sets.groupBy("line").agg(F.min(F.struct(*_SHAPE, "prefix")).alias("f")).select("f.*")
 
     # prefix words with which a line passes the filters with any other line; these lines are fetched in full
     another = (F.col("a.line_no") != F.col("b.line_no")) | (F.col("a.id") != F.col("b.id"))
@@ -155,7 +158,7 @@ def similar_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     # most have the first line with one of their prefix words as partner; only the rest meet all earlier lines
     earlier = F.struct("b.id", "b.line_no") < F.struct("a.id", "a.line_no")
     pair = [F.col("a.id").alias("id"), F.col("a.line_no").alias("line_no"), F.col("b.id").alias("other"), F.col("b.line_no").alias("other_no")]
-    earliest = close.groupBy("word").agg(F.min(F.struct("id", "line_no", "size", "bits", "more_bits", "place")).alias("f")).select("word", "f.*")
+    earliest = close.groupBy("word").agg(F.min(F.struct(*_SHAPE, "place")).alias("f")).select("word", "f.*")
     alike = may_match("a", "b", similarity) & earlier
     found = verified(close.alias("a").join(earliest.alias("b"), alike).select(pair), whole, similarity)
     found = stored(spark, found, f"{folder}/found")
