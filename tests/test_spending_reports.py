@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.bills import merge_months
 from ledgerloom.plans.bills import bills_refresh_query
 from ledgerloom.plans.card import ledger_frame, recurring_charges, trip_costs, trip_costs_query
+from ledgerloom.plans.reports import goal_attainment, goal_attainment_query
 
 
 def test_charges_once_a_month_form_runs(spark):
@@ -40,3 +41,19 @@ def test_only_months_with_another_total_are_replaced(spark, data_dir):
     assert {tuple(r)[1:] for r in merged.collect()} == {("01", 100, 40, "kept", 140), ("02", 90, 35, "replaced", 90), ("03", 80, None, "new", None), ("04", 6, None, "replaced", 10)}
     statuses = {r[0] for r in bills_refresh_query(spark, f"{data_dir}/sf0.01").select("status").distinct().collect()}
     assert statuses == {"new", "replaced", "kept"}
+
+
+def test_each_year_with_activity_is_held_against_the_plan(spark, data_dir):
+    activity = [(1, dt.date(2023, 5, 1), "Added Money", Decimal(300)), (1, dt.date(2023, 6, 1), "Transfer Out", Decimal(-100)), (1, dt.date(2023, 6, 1), "Buy", Decimal(50))]
+    checking = [(1, dt.date(2024, 1, 1), Decimal(-40), True), (1, dt.date(2024, 1, 1), Decimal(-7), False), (2, dt.date(2024, 1, 1), Decimal(-7), None)]
+    got = goal_attainment(
+        spark.createDataFrame(activity, "ledger_id long, date date, action string, amount decimal(18,2)"),
+        spark.createDataFrame(checking, "ledger_id long, date date, amount decimal(18,2), saves boolean"),
+        spark.createDataFrame([(1, "Investing", Decimal(400)), (1, "Savings", Decimal(0)), (3, "Savings", Decimal(5))], "ledger_id long, category string, yearly decimal(18,2)"),
+    )
+    assert {tuple(r) for r in got.collect()} == {
+        (1, 2023, "Investing", 400, 200, 50.0), (1, 2023, "Savings", 0, 0, None), (1, 2024, "Investing", 400, 0, 0.0),
+        (1, 2024, "Savings", 0, 40, None), (2, 2024, "Investing", None, 0, None), (2, 2024, "Savings", None, 0, None),
+    }
+    whole = goal_attainment_query(spark, f"{data_dir}/sf0.001")
+    assert whole.filter("category = 'Savings' and actual > 0").count() and whole.filter("category = 'Investing' and percentage > 0").count()
