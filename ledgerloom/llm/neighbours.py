@@ -2,9 +2,11 @@
 
 Centroids are fitted on a bounded sample. Every vector is stored in the list of
 its nearest centroid and, near a boundary, in those of further centroids that are
-almost as near. A query walks a graph of the centroids held in memory and reads
-the lists whose centroid is within a distance ratio of the nearest one, so a
-query inside a cluster reads few lists and one between clusters many.
+almost as near; a graph of the centroids held in memory finds them. A query reads
+a fixed share of all lists, nearest first, and beyond it those whose centroid is
+within a distance ratio of the nearest one. Vectors without close neighbours have
+their nearest ones spread over that share however many lists there are, so a fixed
+number of lists, or the ratio alone, would find fewer of them as the table grows.
 
 Inner product becomes distance by one added component that gives every stored
 vector the same length. Equal vectors are searched once and keep only their
@@ -18,6 +20,7 @@ candidates than ``k``, all are returned. Ties go to the smaller id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +50,10 @@ class CentroidGraph:
         self.links = np.concatenate([links, random.integers(0, count, (count, 4))], axis=1)
         self.entries = random.choice(count, min(count, 32), replace=False)
 
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """From every point to every centroid."""
+        return np.sqrt(np.maximum((points**2).sum(axis=1)[:, None] + self.squares - 2 * points @ self.centroids.T, 0))
+
     def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For every point the ids and distances of about ``width`` nearest centroids, nearest first."""
         count, width = len(self.centroids), min(width, len(self.centroids))
@@ -98,7 +105,8 @@ def nearest_neighbours(
     sample_rows: int = 50_000,
     copies: int = 4,
     boundary_ratio: float = 1.05,
-    max_lists: int = 96,
+    walk_width: int = 96,
+    search_share: float = 0.4,
     search_ratio: float = 1.12,
     part_rows: int = 4096,
 ) -> DataFrame:
@@ -135,10 +143,16 @@ def nearest_neighbours(
     count = max(1, min(total // list_rows, max_centroids, len(sample)))
     graph = spark.sparkContext.broadcast(CentroidGraph(fit_centroids(sample, count)))
 
-    def lists(points: np.ndarray, most: int, ratio: float) -> list[np.ndarray]:
-        # both sides walk equally wide, so that a vector is stored where its queries look
-        near, gaps = graph.value.nearest(points, max_lists)
-        return [n[:most][g[:most] <= ratio * g[0] + 1e-6] for n, g in zip(near, gaps)]
+    def homes(points: np.ndarray) -> list[np.ndarray]:
+        near, gaps = graph.value.nearest(points, walk_width)
+        return [n[:copies][g[:copies] <= boundary_ratio * g[0] + 1e-6] for n, g in zip(near, gaps)]
+
+    def read_lists(points: np.ndarray) -> list[np.ndarray]:
+        # so many are read that measuring all centroids costs less than a walk
+        gaps = graph.value.distances(points)
+        last = math.ceil(search_share * gaps.shape[1]) - 1
+        reach = np.maximum(np.partition(gaps, last, axis=1)[:, last], search_ratio * gaps.min(axis=1) + 1e-6)
+        return [np.flatnonzero(g <= far) for g, far in zip(gaps, reach)]
 
     def routed(stored_side: bool):
         def route(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -147,11 +161,11 @@ def nearest_neighbours(
                 for at in range(0, len(batch), 512):
                     points = np.stack(batch[at : at + 512])
                     if stored_side:
-                        out += lists(lifted(points), copies, boundary_ratio)
+                        out += homes(lifted(points))
                     else:
                         # a query's length doesn't change its order; scaled to the stored length it lies among them
                         scaled = points * np.sqrt(longest / (points**2).sum(axis=1))[:, None]
-                        out += lists(np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32), max_lists, search_ratio)
+                        out += read_lists(np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32))
                 yield pd.Series(out)
 
         return F.pandas_udf(route, T.ArrayType(T.LongType()))

@@ -66,3 +66,13 @@ def test_recall_on_clustered_and_scattered_vectors(spark):
     found = nearest_neighbours(spark, rows, F.col("vec_id") % 50 == 0, list_rows=100, part_rows=64).groupBy("query_id").agg(F.collect_list("vec_id").alias("ids")).collect()
     want = full_search(vectors, [i for i in vectors if i % 50 == 0], 20)
     assert sum(len(set(r["ids"]) & set(want[r["query_id"]])) for r in found) / (20 * len(want)) > 0.9
+
+
+def test_recall_does_not_fall_with_the_number_of_lists(spark):
+    rng = np.random.default_rng(4)
+    vectors = dict(enumerate(rng.normal(size=(6000, 32)).tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    want = full_search(vectors, [i for i in vectors if i % 100 == 0], 20)
+    for list_rows in (100, 10):
+        found = nearest_neighbours(spark, rows, F.col("vec_id") % 100 == 0, list_rows=list_rows).collect()
+        assert sum(r["vec_id"] in want[r["query_id"]] for r in found) / (20 * len(want)) > 0.95
