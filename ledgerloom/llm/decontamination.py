@@ -1,13 +1,14 @@
 """Benchmark decontamination with a suffix automaton of the test items.
 
-The automaton of all test items is built once and sent to the tasks. Each
+The automaton of the test items is built once and sent to the tasks. Each
 document's words run through it, tracking the longest match that ends at the
 current word. A match of ``window`` words marks those words as leaked. Items
 shorter than the window count when they occur whole.
 
-The automaton must fit in a task's memory, so the items' total size is checked
-against ``max_item_bytes`` before they are collected; a larger set raises an
-error and can be applied in blocks.
+An automaton must fit in a task's memory and takes over a hundred times the bytes
+of its items, so items of more than ``max_item_bytes`` in total are dealt into
+blocks with an automaton each. What the blocks find in a text is merged before
+words are counted or cut.
 
 Defined cases: null or empty documents have no words and no hits; null or
 empty items never match; items sharing an id count once; an item without an id
@@ -16,10 +17,10 @@ still marks words but is not named. An empty items table leaves everything clean
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import folded_spans, folded_words, raw_text
@@ -131,13 +132,63 @@ class ItemAutomaton:
         return spans, items
 
 
-def item_automaton(items: DataFrame, item_col: str, text_col: str, window: int, max_item_bytes: int) -> ItemAutomaton:
-    """Build the automaton after checking that the items fit."""
-    total = items.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if total > max_item_bytes:
-        raise ValueError(f"the items hold {total} bytes, more than {max_item_bytes}; apply them in blocks")
-    rows = items.select(F.col(item_col).cast("string"), raw_text(text_col)).collect()
-    return ItemAutomaton(((name, bytes(raw)) for name, raw in rows), window)
+def merged_spans(spans: Iterable[Sequence[int]]) -> list[list[int]]:
+    """Word ranges in order, with those that overlap or touch made one."""
+    out: list[list[int]] = []
+    for start, end in sorted(map(tuple, spans)):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(end, out[-1][1])
+        else:
+            out.append([start, end])
+    return out
+
+
+def item_automata(items: DataFrame, item_col: str, text_col: str, window: int, max_item_bytes: int) -> Iterator[ItemAutomaton]:
+    """One automaton per block of items, at least one; an item beyond the size has a block of its own."""
+    block, size = [], 0
+    for name, raw in items.select(F.col(item_col).cast("string"), raw_text(text_col)).toLocalIterator():
+        if block and size + len(raw) > max_item_bytes:
+            yield ItemAutomaton(block, window)
+            block, size = [], 0
+        block.append((name, bytes(raw)))
+        size += len(raw)
+    yield ItemAutomaton(block, window)
+
+
+def block_leaks(docs: DataFrame, text_col: str, automaton: ItemAutomaton) -> DataFrame:
+    """What one block's items leaked, by the hash of the text: flat word ranges and item names."""
+
+    @F.pandas_udf("spans array<long>, items array<string>")
+    def leaks(texts: pd.Series) -> pd.DataFrame:
+        found = [automaton.scan(folded_words(raw)) for raw in texts]
+        return pd.DataFrame({"spans": [sum(spans, []) for spans, _ in found], "items": [sorted(x for x in names if x is not None) for _, names in found]})
+
+    found = docs.select(text_hash(text_col).alias("__text"), leaks.asNondeterministic()(raw_text(text_col)).alias("leak"))
+    return found.filter(F.size("leak.spans") > 0)
+
+
+def text_hash(text_col: str) -> Column:
+    return F.sha2(raw_text(text_col), 256)
+
+
+def with_known_leaks(docs: DataFrame, text_col: str, automata: Iterator[ItemAutomaton]) -> tuple[DataFrame, ItemAutomaton]:
+    """The documents with ``__spans`` and ``__items`` found by all blocks but the last, and the last one's automaton."""
+    automaton, found = next(automata), None
+    for following in automata:
+        part = block_leaks(docs, text_col, automaton)
+        found = part if found is None else found.union(part)
+        automaton = following
+    if found is None:
+        return docs.withColumns({"__spans": F.lit(None).cast("array<long>"), "__items": F.lit(None).cast("array<string>")}), automaton
+    # equal texts have equal leaks, so a set holds at most one entry per block
+    known = found.groupBy("__text").agg(F.collect_set("leak").alias("leaks"))
+    known = known.select("__text", F.flatten("leaks.spans").alias("__spans"), F.flatten("leaks.items").alias("__items"))
+    return docs.withColumn("__text", text_hash(text_col)).join(known, "__text", "left").drop("__text"), automaton
+
+
+def all_spans(spans: list[list[int]], known: Sequence[int] | None) -> list[list[int]]:
+    """An automaton's word ranges together with the flat ones of the other blocks."""
+    return spans if known is None else merged_spans([*spans, *zip(known[::2], known[1::2])])
 
 
 def find_leaks(
@@ -148,22 +199,23 @@ def find_leaks(
     item_col: str = "item_id",
     item_text_col: str = "text",
     window: int = 10,
-    max_item_bytes: int = 32_000_000,
+    max_item_bytes: int = 2_000_000,
 ) -> DataFrame:
     """Per document: its word count, leaked words, the items found and the leaked word ranges."""
-    automaton = item_automaton(items, item_col, item_text_col, window, max_item_bytes)
+    docs, automaton = with_known_leaks(docs, text_col, item_automata(items, item_col, item_text_col, window, max_item_bytes))
 
     @F.pandas_udf(LEAK_TYPE)
-    def leaks(texts: pd.Series) -> pd.DataFrame:
+    def leaks(texts: pd.Series, known_spans: pd.Series, known_items: pd.Series) -> pd.DataFrame:
         out = []
-        for raw in texts:
+        for raw, known, others in zip(texts, known_spans, known_items):
             words = folded_words(raw)
             spans, found = automaton.scan(words)
-            names = sorted(x for x in found if x is not None)
+            spans = all_spans(spans, known)
+            names = sorted(x for x in found.union(() if others is None else others) if x is not None)
             out.append((len(words), sum(b - a for a, b in spans), names, [{"start": a, "end": b} for a, b in spans]))
         return pd.DataFrame(out, columns=["n_words", "n_hit", "items", "spans"])
 
-    return docs.select(F.col(id_col), leaks(raw_text(text_col)).alias("leak")).select(id_col, "leak.*")
+    return docs.select(F.col(id_col), leaks(raw_text(text_col), "__spans", "__items").alias("leak")).select(id_col, "leak.*")
 
 
 def remove_leaks(
@@ -174,21 +226,22 @@ def remove_leaks(
     item_text_col: str = "text",
     window: int = 10,
     max_coverage: float = 0.5,
-    max_item_bytes: int = 32_000_000,
+    max_item_bytes: int = 2_000_000,
 ) -> DataFrame:
     """Cut leaked passages out of the texts; drop documents leaked beyond ``max_coverage`` of their words.
 
     All columns are kept. Documents without a leak keep their text as it is,
     null included.
     """
-    automaton = item_automaton(items, item_col, item_text_col, window, max_item_bytes)
+    columns = docs.columns
+    docs, automaton = with_known_leaks(docs, text_col, item_automata(items, item_col, item_text_col, window, max_item_bytes))
 
     @F.pandas_udf("changed boolean, dropped boolean, kept string")
-    def cut(texts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, known_spans: pd.Series) -> pd.DataFrame:
         out = []
-        for raw in texts:
+        for raw, known in zip(texts, known_spans):
             words = folded_words(raw)
-            spans, _ = automaton.scan(words)
+            spans = all_spans(automaton.scan(words)[0], known)
             if not spans:
                 out.append((False, False, None))
             elif sum(b - a for a, b in spans) > max_coverage * len(words):
@@ -202,6 +255,6 @@ def remove_leaks(
         return pd.DataFrame(out, columns=["changed", "dropped", "kept"])
 
     mark = "__leak"
-    marked = docs.withColumn(mark, cut.asNondeterministic()(raw_text(text_col))).filter(~F.col(f"{mark}.dropped"))
+    marked = docs.withColumn(mark, cut.asNondeterministic()(raw_text(text_col), "__spans")).filter(~F.col(f"{mark}.dropped"))
     text = F.when(F.col(f"{mark}.changed"), F.col(f"{mark}.kept")).otherwise(F.col(text_col))
-    return marked.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    return marked.select(*[text.alias(c) if c == text_col else F.col(c) for c in columns])

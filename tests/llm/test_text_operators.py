@@ -42,7 +42,8 @@ def with_odd(rows):
     return rows
 
 
-def test_leaked_windows_match_a_direct_search(spark):
+@pytest.mark.parametrize("sizes", [{}, {"max_item_bytes": 200}])
+def test_leaked_windows_match_a_direct_search(spark, sizes):
     rng = random.Random(1)
     items = [(i, sentence(rng, rng.choice([3, 9, 10, 14, 30]))) for i in range(12)] + [(50, None), (51, "!!"), (3, "other text for a repeated id here")]
     docs = []
@@ -68,7 +69,7 @@ def test_leaked_windows_match_a_direct_search(spark):
         return len(words), len(hit), sorted(found)
 
     bench = spark.createDataFrame(items, "item_id int, text string")
-    got = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in find_leaks(frame(spark, docs), bench).collect())
+    got = sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in find_leaks(frame(spark, docs), bench, **sizes).collect())
     assert got == sorted((i, *direct(t)) for i, t in docs)
     assert any(r[2] for r in got)
     clean = find_leaks(frame(spark, docs), bench.limit(0)).filter("n_hit > 0")
@@ -85,10 +86,17 @@ def test_leaks_are_cut_out_and_columns_stay(spark):
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: f"{filler}. ! End", 3: None, 4: "clean  text"}
 
 
-def test_items_beyond_the_size_limit_raise(spark):
-    items = spark.createDataFrame([(1, "x" * 100)], "item_id int, text string")
-    with pytest.raises(ValueError, match="apply them in blocks"):
-        find_leaks(frame(spark, [(1, "a")]), items, max_item_bytes=10)
+def test_leaks_of_items_in_several_blocks_are_cut_together(spark):
+    words = [f"w{i}" for i in range(60)]
+    items = spark.createDataFrame([(i, " ".join(words[a : a + 12])) for i, a in enumerate([10, 18, 40])], "item_id int, text string")
+    docs = frame(spark, [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(words[10:35])), (3, None), (4, "clean  text")])
+    want = [(1, " ".join(words[:10]) + "  " + " ".join(words[30:40]) + "  " + " ".join(words[52:]))] * 2 + [(3, None), (4, "clean  text")]
+    for size in (10, 1000):
+        kept = remove_leaks(docs, items, max_coverage=0.6, max_item_bytes=size)
+        assert kept.columns == docs.columns
+        assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == want
+    found = {r["doc_id"]: (r["n_hit"], r["items"]) for r in find_leaks(docs, items, max_item_bytes=10).collect()}
+    assert found == {1: (32, ["0", "1", "2"]), 2: (20, ["0", "1"]), 3: (0, []), 4: (0, [])}
 
 
 def test_license_places_match_a_direct_search(spark):
