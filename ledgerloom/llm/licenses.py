@@ -39,6 +39,13 @@ TEMPLATES = [
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    # the header of source files names the version only after the publisher
+    *(
+        (f"gpl-{version}", f"under the terms of the {key} of the license", key)
+        for version in (2, 3)
+        for choice in ("either version", "version")
+        for key in [f"gnu general public license as published by the free software foundation {choice} {version}"]
+    ),
     ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     ("agpl-3", "licensed under the gnu affero general public license version 3", "gnu affero general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),

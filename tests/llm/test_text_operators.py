@@ -126,6 +126,17 @@ def test_notice_beyond_the_base_phrases(spark):
     assert (row["n_base"], row["base_labels"], row["labels"]) == (0, "", "gpl-3") and row["score"] == 1
 
 
+def test_file_headers_of_the_gnu_licenses(spark):
+    header = """/* This program is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU {}General Public License as published by
+     * the Free Software Foundation{} {} of the License{}. */"""
+    later = ", or (at your option) any later version"
+    docs = [(1, header.format("", ", either", "version 3", later)), (2, header.format("", "; either", "version 2", later)), (3, header.format("", ";", "version 2", "")), (4, header.format("Lesser ", ", either", "version 3", later))]
+    got = {r["doc_id"]: (r["n_base"], r["labels"], r["score"]) for r in scan_licenses(frame(spark, docs)).collect()}
+    assert {k: v[:2] for k, v in got.items()} == {1: (0, "gpl-3"), 2: (0, "gpl-2"), 3: (0, "gpl-2"), 4: (0, "lgpl")}
+    assert got[1][2] == got[2][2] == got[3][2] == 1
+
+
 def test_repeated_passages_match_a_direct_search(spark):
     rng = random.Random(3)
     shared = [sentence(rng, n, 1000) for n in (19, 20, 21, 45)]
