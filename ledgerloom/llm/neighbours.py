@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product over balanced posting lists.
+"""Approximate nearest neighbours by inner product over posting lists.
 
 Centroids are fitted on a bounded sample. Every vector is stored in the list of
 its nearest centroid and, near a boundary, in those of further centroids that are
