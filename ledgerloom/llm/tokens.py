@@ -1,9 +1,11 @@
 """Token counts under a unigram model, scored once per shared word prefix.
 
 The best split of a word into pieces is found by dynamic programming over its
-prefixes. Distinct words are inserted into a trie, and the walk through it
-scores every prefix once, however many words begin with it; the count of pieces
-is kept where a word ends. A document's count is the sum over its words.
+prefixes. New words are walked in sorted order, as a trie would be, with the
+scores of the current word's prefixes on a stack, so a prefix is scored once per
+walk, however many words begin with it. Only the words' counts are kept between
+walks; a later walk scores its prefixes again. A document's count is the sum over
+its words.
 
 Piece scores follow Zipf's law by the piece's place in a public vocabulary, so
 nothing is trained. Characters without a piece cost one token per UTF-8 byte.
@@ -49,7 +51,7 @@ class WordTrie:
         self.counts: dict[str, int] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Score new words. In sorted order each trie node is entered once, from its parent."""
+        """Score new words. In sorted order each prefix is scored once, from the one before it."""
         new = sorted(words.difference(self.counts))
         if len(self.counts) + len(new) > self.keep_words:
             self.counts.clear()
