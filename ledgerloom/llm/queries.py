@@ -1,7 +1,7 @@
 """The operators applied to the tables of a data folder.
 
 Each function takes ``(spark, root)`` and reads whole tables: ``documents``
-(doc_id, text, lang), ``benchmark`` (item_id, text), ``embeddings`` (vec_id,
+(doc_id, text, lang, source), ``benchmark`` (item_id, text), ``embeddings`` (vec_id,
 embedding) and ``pages`` (page_id, url, html).
 """
 
@@ -14,6 +14,7 @@ from ledgerloom.llm.decontamination import find_leaks
 from ledgerloom.llm.language import language_of
 from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.lines import similar_lines
+from ledgerloom.llm.mixing import mix_sources, word_count
 from ledgerloom.llm.neighbours import nearest_neighbours
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.simhash import near_duplicates
@@ -87,3 +88,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     return near_duplicates(spark, read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of the sources takes that is as large as all documents."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(spark, docs, F.col("size"), weights=(5, 2, 1))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"))
