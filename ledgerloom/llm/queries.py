@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_leaks
 from ledgerloom.llm.language import language_of
+from ledgerloom.llm.lexical import best_documents
 from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.lines import similar_lines
 from ledgerloom.llm.mixing import mix_sources, word_count
@@ -95,3 +96,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size"))
     mixed = mix_sources(spark, docs, F.col("size"), weights=(5, 2, 1))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"))
+
+
+def item_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for every benchmark item."""
+    return best_documents(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
