@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, root)`` and reads whole tables: ``documents``
 (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``embeddings`` (vec_id,
-embedding) and ``pages`` (page_id, url, html).
+embedding, label) and ``pages`` (page_id, url, html).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from ledgerloom.llm.lexical import best_documents
 from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.lines import similar_lines
 from ledgerloom.llm.mixing import mix_sources, word_count
+from ledgerloom.llm.negatives import mine_hard_negatives
 from ledgerloom.llm.neighbours import nearest_neighbours
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.simhash import near_duplicates
@@ -101,3 +102,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def item_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that rank highest for every benchmark item."""
     return best_documents(spark, read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of other labels close below the positives of every hundredth vector; a seventh of the labels is moved on by one."""
+    rows = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(spark, rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
