@@ -19,7 +19,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one type; loops, nulls and repeated links do no
     harm. Links are rewired in turn from every node to its smallest neighbour
-    until each component is a star, which takes a few rounds even for long
+    until every node has one link, to the root of its star, which takes a few rounds even for long
     chains. Only per-node minima and joins are used, so a hub node is split like
     any skewed join key.
     """
@@ -37,7 +37,8 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         near = wide.join(lowest, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = stored(spark, near.select("e.u", F.col("e.m").alias("v")).filter("u != v").distinct(), f"{folder}/{turn}")
         inner = edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi")
-        if inner.isEmpty():
+        between = edges.groupBy("u").count().filter("count > 1")
+        if inner.isEmpty() and between.isEmpty():
             break
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return edges.toDF("node", "root").union(roots)
