@@ -130,8 +130,8 @@ def nearest_neighbours(
 
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     total, longest = classes.agg(F.count("*"), F.max(square)).first()
-    share = int(min(1.0, sample_rows / total) * (1 << 20))
-    picked = classes.filter(F.pmod(F.xxhash64("class"), F.lit(1 << 20)) < share).select("vector").toPandas()["vector"]
+    share = min(1.0, sample_rows / total)
+    picked = classes.filter(F.abs(F.xxhash64("class").cast("double")) <= share * float(1 << 63)).select("vector").toPandas()["vector"]
     if not len(picked):
         picked = classes.limit(1).toPandas()["vector"]
 
@@ -189,7 +189,7 @@ def nearest_neighbours(
 
     def score(asks: pd.DataFrame, holds: pd.DataFrame) -> pd.DataFrame:
         if asks.empty or holds.empty:
-            return pd.DataFrame({"asking": [], "best": []})
+            return pd.DataFrame({"asking": asks["class"][:0], "best": pd.Series([], dtype=object)})
         holds = holds.sort_values("class")
         names, points = holds["class"].to_numpy(), np.stack(holds["vector"])
         most, best = min(k + 1, len(names)), []

@@ -52,6 +52,8 @@ def test_neighbours_with_copies_and_odd_vectors(spark):
     for r in nearest_neighbours(spark, rows, F.col("vec_id") % 5 == 0, k=10).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["vec_id"])
     assert got == full_search(vectors, [i for i in vectors if i % 5 == 0], 10)
+    small = nearest_neighbours(spark, rows.filter("vec_id < 60"), F.col("vec_id") % 5 == 0, k=10, part_rows=2)
+    assert small.count() == 12 * 10
     few = nearest_neighbours(spark, rows.filter("vec_id < 4"), F.col("vec_id") % 5 == 0).collect()
     assert len(few) == 3
     assert nearest_neighbours(spark, rows.limit(0), F.lit(True)).count() == 0
