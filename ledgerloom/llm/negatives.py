@@ -170,7 +170,7 @@ def mine_hard_negatives(
     negatives: int = 10,
     band: tuple[int, int] = (30, 90),
     levels: int = 3,
-    part_rows: int = 16_384,
+    part_rows: int = 262_144,
     part_anchors: int = 65_536,
 ) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score) for all anchors.
@@ -198,7 +198,8 @@ def mine_hard_negatives(
     single = read.filter(F.size("vector") == size["n"]).groupBy("id").agg(F.min(F.struct("label", "vector", "asks")).alias("row")).select("id", "row.*")
     table = stored(spark, single.withColumn("code", coded("vector")).select("id", "label", "vector", "asks", "code.*"), f"{folder}/rows")
     total, asking = table.agg(F.count("*"), F.count_if("asks")).first()
-    row_parts, anchor_parts = -(-total // part_rows), max(1, -(-asking // part_anchors))
+    # larger tables have more parts and larger ones, so that neither side is copied too often
+    row_parts, anchor_parts = -(-total // min(part_rows, 16 * math.isqrt(total))), max(1, -(-asking // part_anchors))
 
     def parts(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
         """Rows dealt into their own parts, once for every part of the other side."""
