@@ -6,8 +6,9 @@ three are multiplied. A text is the sum of its letter triples, a language the
 sum of its labelled texts at unit length. A document gets the language whose
 vector has the largest cosine with its own.
 
-Profiles are learned from a sample of ``train_rows`` labelled rows, picked
-evenly by a hash of the text; every document is predicted.
+Profiles are learned from a sample of about ``train_rows`` labelled rows, shared
+evenly among the languages and picked by a hash of the text; every document is
+predicted.
 
 Defined cases: a null text or one without a letter is ``und`` with score 0, and
 so is everything when no labelled text exists. Ties go to the first language by
@@ -78,9 +79,11 @@ class LetterVectors:
 
 def learn_profiles(labelled: DataFrame, text_col: str, lang_col: str, train_rows: int, width: int, seed: int) -> tuple[list[str], np.ndarray]:
     """Languages by name and their vectors at unit length."""
-    rows = labelled.filter(F.col(lang_col).isNotNull())
-    share = min(1.0, train_rows / max(1, rows.count()))
-    picked = rows.filter(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    rows = labelled.select(F.col(lang_col).alias("lang"), raw_text(text_col).alias("text")).filter("lang is not null")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    # each language has the same number of rows to learn from, or all if it has fewer
+    most = F.lit(train_rows / max(1, sizes.count()))
+    picked = rows.join(sizes.select("lang", (most / F.col("n")).alias("share")), "lang").filter(F.abs(F.xxhash64("text").cast("double")) <= F.col("share") * float(1 << 63))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters, total = LetterVectors(width, seed), {}
@@ -88,9 +91,10 @@ def learn_profiles(labelled: DataFrame, text_col: str, lang_col: str, train_rows
             for lang, raw in zip(batch["lang"], batch["text"]):
                 if (vector := letters.of(raw)) is not None:
                     total[lang] = total.get(lang, 0) + vector
-        yield pd.DataFrame({"lang": list(total), "vector": [v.astype(float) for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"lang": list(total), "vector": [v.astype(float) for v in total.values()]})
 
-    parts = picked.select(F.col(lang_col).alias("lang"), raw_text(text_col).alias("text")).mapInPandas(sums, "lang string, vector array<double>")
+    parts = picked.select("lang", "text").mapInPandas(sums, "lang string, vector array<double>")
     cells = parts.select("lang", F.posexplode("vector").alias("place", "value")).groupBy("lang", "place").agg(F.sum("value").alias("value"))
     table = cells.toPandas().pivot(index="lang", columns="place", values="value").sort_index()
     vectors = table.to_numpy(dtype=np.float32)

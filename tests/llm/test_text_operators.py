@@ -8,7 +8,9 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.decontamination import find_leaks, remove_leaks
 from ledgerloom.llm.language import UNKNOWN, language_of
 from ledgerloom.llm.licenses import scan_licenses
@@ -266,3 +268,19 @@ def test_languages_of_texts_never_seen(spark, data_dir):
         assert (g["lang_pred"] == UNKNOWN) == (not any(map(str.isalpha, text or ""))) and 0 <= g["score"] <= 1
     none = docs.limit(3).select(language_of(docs.limit(0)).alias("g")).collect()
     assert {r["g"]["lang_pred"] for r in none} == {UNKNOWN}
+
+
+def test_languages_learned_where_few_or_no_rows_have_a_label(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang").filter("lang is not null and length(text) > 200")
+    unlabelled = docs.limit(20).withColumn("lang", F.lit(None).cast("string")).coalesce(1)
+    few = language_of(unlabelled.union(docs), train_rows=40)
+    right = docs.select((few["lang_pred"] == F.col("lang")).alias("right")).agg(F.avg(F.col("right").cast("int"))).first()[0]
+    assert right > 0.9
+    none = unlabelled.select(language_of(unlabelled)["lang_pred"].alias("l")).distinct().collect()
+    assert [r["l"] for r in none] == [UNKNOWN]
+
+
+@pytest.mark.parametrize("chain", [(0, 2, 3, 4, 1), (0, 4, 3, 2, 1), (0, 1, 5, 3, 4, 2), (3, 1, 4, 0, 5, 2)])
+def test_a_single_chain_is_one_component(spark, chain):
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")
+    assert sorted(map(tuple, connected_components(spark, links).collect())) == [(n, 0) for n in range(len(chain))]
