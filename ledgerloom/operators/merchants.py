@@ -212,3 +212,27 @@ def stub_rules(unknown: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("sub_category"),
         F.col("description").alias("note"),
     )
+
+
+def is_stub() -> Column:
+    """Whether a lookup row is a stub left by :func:`stub_rules`, still without store and category."""
+    return F.col("store").isNull() & F.col("category").isNull()
+
+
+def match_by_stub(txns: DataFrame, stubs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Last pass for unmatched rows: the stub whose note equals the cleaned text exactly.
+
+    Such rows count as matched and have no store or category yet; the text is their note.
+    """
+    known = stubs.select("ledger_id", F.col("note").alias(text_col), F.lit(True).alias("_stub")).distinct()
+    take = ~F.col("matched") & F.coalesce(F.col("_stub"), F.lit(False))
+    out = txns.join(known, ["ledger_id", text_col], "left").withColumn("_take", take)
+    blank = {c: F.when(~F.col("_take"), F.col(c)) for c in ("store", "category", "sub_category")}
+    notes = F.when(F.col("_take"), F.col(text_col)).otherwise(F.col("notes"))
+    return out.withColumns({**blank, "notes": notes, "matched": F.col("matched") | F.col("_take")}).drop("_stub", "_take")
+
+
+def backfill_store(txns: DataFrame, raw_col: str = "description") -> DataFrame:
+    """Rows without a store get the description as the file gives it."""
+    blank = F.coalesce(strip_ws("store") == "", F.lit(True))
+    return txns.withColumn("store", F.when(blank, F.col(raw_col)).otherwise(F.col("store")))
