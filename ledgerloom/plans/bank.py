@@ -27,6 +27,7 @@ from ledgerloom.operators.banking import (
     resolve_paths,
     running_balance,
 )
+from ledgerloom.operators.transfers import pair_transfers
 from ledgerloom.session import run_dir
 from ledgerloom.sources.config import alias_keys, typed_splits
 from ledgerloom.sources.exports import LoadResult, load_bank_exports, type_bank_rows
@@ -265,3 +266,18 @@ def monthly_checking_flows(kept: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("checking_in"),
         F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("checking_out"),
     )
+
+
+def description_level(expanded: DataFrame, level1: str) -> DataFrame:
+    """Descriptions whose category paths all lie under ``level1``: ``ledger_id, description``."""
+    every = F.bool_and(F.coalesce(F.col("level1") == level1, F.lit(False)))
+    return expanded.groupBy("ledger_id", "description").agg(every.alias("_all")).filter("_all").drop("_all")
+
+
+def transfer_reconciliation_query(spark: SparkSession, root: str) -> DataFrame:
+    """Checking transfers to savings paired with their arrival in the savings account."""
+    kept = _load(spark, root).kept
+    saving = description_level(category_expand_query(spark, root), "Savings")
+    outgoing = kept.filter("account_kind = 'checking' and amount < 0").join(saving, ["ledger_id", "description"], "left_semi")
+    incoming = kept.filter("account_kind = 'savings' and type = 'Transfer' and amount > 0")
+    return pair_transfers(outgoing.withColumn("amount", (-F.col("amount")).cast(MONEY)), incoming)
