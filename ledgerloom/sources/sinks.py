@@ -37,11 +37,28 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, so that it is computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Adds rows to the table at ``path``, keeping its existing rows."""
     df.write.mode("append").parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], stage: str) -> None:
+    """Replaces the partitions of the table at ``path`` that ``df`` has rows of; all others stay as they are.
+
+    The rows are first written to the new folder ``stage``, so ``df`` may read the
+    table, and a run stopped halfway leaves them there.
+    """
+    df.write.parquet(stage)
+    rows = df.sparkSession.read.schema(df.schema).parquet(stage).hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def new_version_id() -> str:
     """Sortable version name: milliseconds since the epoch, then a random suffix."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

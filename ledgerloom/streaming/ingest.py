@@ -1,105 +1,20 @@
-"""Streaming load of arriving export files into a ledger table.
+"""Streaming load of arriving export files into a saved table.
 
-Export files land in an inbox folder as they arrive. A file stream reads
-them in arrival order; every micro-batch
-
-1. types its rows and sets aside rows with a bad date or amount,
-2. keeps, for each key, only the rows of the first file of the batch in
-   (file_time, export_id) order (the same rule as the batch load),
-3. drops rows whose key the household already saved (an anti join against
-   the saved table, pruned to the households of the batch), and
-4. writes the remaining rows into the batch's own folder of the table.
-
-Step 4 overwrites that folder, and step 3 ignores it, so a batch replayed
-after a failure writes the same rows again: the table holds each row once
-whatever the batching, stops and restarts. No watermark is used, since a
-statement can arrive months late and must still be taken in. Empty
-batches write nothing.
-
-The saved table is the state; there must be one writer per table.
+Export files land in an inbox folder as they arrive. A file stream reads them in
+arrival order and adds every micro-batch to the table as one run (see
+:mod:`ledgerloom.sources.saved`), so the table holds each row once whatever the
+batching, stops and restarts. No watermark is used, since a statement can arrive
+months late and must still be taken in. Empty batches write nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from ledgerloom.functions import strip_ws
-from ledgerloom.sources.exports import first_file_wins, type_bank_rows, type_card_rows
-
-
-@dataclass(frozen=True)
-class ExportFeed:
-    """How one kind of export is typed and keyed."""
-
-    name: str
-    type_rows: Callable[[DataFrame], DataFrame]
-    key_cols: tuple[str, ...]
-    columns: tuple[str, ...]
-    key_exprs: Callable[[], dict[str, Column]] = field(default=lambda: {})
-    partition_by: tuple[str, ...] = ("ledger_id",)
-
-
-CARD_FEED = ExportFeed(
-    name="card",
-    type_rows=type_card_rows,
-    key_cols=("ledger_id", "date", "_desc_key", "amount"),
-    key_exprs=lambda: {"_desc_key": strip_ws("description")},
-    columns=("ledger_id", "export_id", "row_no", "date", "description", "type", "amount", "file_time"),
-)
-
-BANK_FEED = ExportFeed(
-    name="bank",
-    type_rows=type_bank_rows,
-    key_cols=("ledger_id", "account_kind", "date", "amount"),
-    columns=("ledger_id", "account_kind", "export_id", "row_no", "date", "description", "type", "amount", "file_time"),
-)
-
-
-def _saved(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
-def apply_batch(batch: DataFrame, batch_id: int, feed: ExportFeed, table: str, quarantine: str) -> None:
-    """Adds one micro-batch of raw export rows to the ledger table (idempotent per batch id)."""
-    if batch.isEmpty():
-        return
-    spark = batch.sparkSession
-    typed = feed.type_rows(batch)
-    ok = F.col("date").isNotNull() & F.col("amount").isNotNull()
-    bad = typed.filter(~ok)
-    fresh = first_file_wins(typed.filter(ok), list(feed.key_cols), feed.key_exprs()).select(*feed.columns)
-
-    schema = StructType([*fresh.schema.fields, *_batch_schema().fields])
-    saved = _saved(spark, table, schema)
-    keyed = fresh.withColumns(feed.key_exprs()) if feed.key_exprs() else fresh
-    if saved is not None:
-        households = fresh.select("ledger_id").distinct()
-        prior = saved.filter(F.col("batch_id") != batch_id).join(households, ["ledger_id"], "left_semi")
-        prior = prior.withColumns(feed.key_exprs()) if feed.key_exprs() else prior
-        prior_keys = prior.select(*feed.key_cols).distinct()
-        cond = None
-        for c in feed.key_cols:
-            t = keyed[c].eqNullSafe(prior_keys[c])
-            cond = t if cond is None else cond & t
-        keyed = keyed.join(prior_keys, cond, "left_anti")
-    new = keyed.select(*feed.columns)
-    new.write.mode("overwrite").partitionBy(*feed.partition_by).parquet(f"{table}/batch_id={batch_id}")
-    if not bad.isEmpty():
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ledgerloom.sources.saved import BANK_FEED, CARD_FEED, ExportFeed, add_exports, saved_rows
 
-def _batch_schema() -> StructType:
-    return StructType([StructField("batch_id", LongType())])
+__all__ = ["BANK_FEED", "CARD_FEED", "ExportFeed", "ingest_exports", "read_ledger"]
 
 
 def ingest_exports(
@@ -122,7 +37,7 @@ def ingest_exports(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(inbox)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, feed, table, quarantine))
+        stream.writeStream.foreachBatch(lambda df, bid: add_exports(df, bid, feed, table, quarantine))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -131,8 +46,5 @@ def ingest_exports(
 
 
 def read_ledger(spark: SparkSession, table: str, feed: ExportFeed, schema: StructType) -> DataFrame:
-    """The ledger table written by the stream, without its batch column."""
-    saved = _saved(spark, table, StructType([*schema.fields, *_batch_schema().fields]))
-    if saved is None:
-        return spark.createDataFrame([], schema)
-    return saved.select(*feed.columns)
+    """The table written by the stream, without its batch and month columns."""
+    return saved_rows(spark, table, schema).select(*feed.columns)
