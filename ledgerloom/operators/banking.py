@@ -76,32 +76,22 @@ def path_index(paths: DataFrame) -> DataFrame:
     """Lookup table of the category tree: ``key, depth, level1, level2, level3``.
 
     A key is looked up at level 3, else level 2, else level 1 (exact), and
-    the deepest level that holds it wins. Of the paths holding it there, each
-    level is filled only where all those paths agree; otherwise it is NULL.
+    the deepest level that holds it wins. Levels below it are filled only where all
+    paths holding it there agree. Levels above it come from the first of those
+    paths by name, as the same word can stand under several of them.
     """
-    p = paths.select("level1", "level2", "level3").distinct()
-    long = p.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("level3").alias("key"), F.lit(3).alias("depth")),
-                F.struct(F.col("level2").alias("key"), F.lit(2).alias("depth")),
-                F.struct(F.col("level1").alias("key"), F.lit(1).alias("depth")),
-            )
-        ).alias("k"),
-        "level1",
-        "level2",
-        "level3",
-    ).select("k.key", "k.depth", "level1", "level2", "level3")
-    long = long.filter(F.col("key").isNotNull())
-    deepest = long.groupBy("key").agg(F.max("depth").alias("depth"))
-    at = long.join(deepest, ["key", "depth"], "inner")
+    levels = ["level1", "level2", "level3"]
+    found = paths.select(levels).distinct().select(F.explode(F.array(*[F.struct(F.col(c).alias("key"), F.lit(i).alias("depth")) for i, c in enumerate(levels, 1)])).alias("k"), *levels)
+    at = found.filter("k.key is not null").groupBy("k.key", "k.depth")
 
     def agreed(c: str) -> Column:
-        return F.when(
-            (F.min(c) == F.max(c)) & (F.count(c) == F.count(F.lit(1))), F.min(c)
-        ).alias(c)
+        return F.when((F.min(c) == F.max(c)) & (F.count(c) == F.count("*")), F.min(c))
 
-    return at.groupBy("key", "depth").agg(agreed("level1"), agreed("level2"), agreed("level3"))
+    first = F.min(F.struct(levels))
+    per_depth = at.agg(first.alias("first"), F.struct(*[agreed(c).alias(c) for c in levels]).alias("agreed"))
+    filled = [F.when(F.col("depth") >= i, F.col(f"first.{c}")).otherwise(F.col(f"agreed.{c}")).alias(c) for i, c in enumerate(levels, 1)]
+    named = per_depth.select("key", "depth", F.struct(*filled).alias("path"))
+    return named.groupBy("key").agg(F.max("depth").alias("depth"), F.max_by("path", "depth").alias("path")).select("key", "depth", "path.*")
 
 
 def expand_paths(df: DataFrame, paths: DataFrame, key_col: str = "key") -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import MONEY, first_words, month_start, title_case
 from ledgerloom.functions.text import let, recode
-from ledgerloom.operators.joins import join_small
 
 # Stage 1 recodes of the first four words of an action.
 FOUR_WORD_ACTIONS = {
@@ -41,22 +40,25 @@ SERIES_KEYS = ("ledger_id", "holder", "account", "action")
 ROW_ORDER = ("date", "file_time", "export_id", "row_no")
 
 
+def activity_name(action: Column | str) -> Column:
+    """Short name of an action text: its first words recoded, first four, then two."""
+    stage1 = recode(title_case(first_words(action, 4)), FOUR_WORD_ACTIONS)
+    named = F.create_map(*[F.lit(x) for kv in TWO_WORD_ACTIONS.items() for x in kv])
+    return let(
+        title_case(first_words(stage1, 2)),
+        lambda two: F.when(F.element_at(F.split(two, " "), 1) == REINVESTMENT_WORD, F.lit("Dividend Reinvested")).otherwise(F.coalesce(F.element_at(named, two), two)),
+    )
+
+
 def activity_names(actions: DataFrame, col: str = "action") -> DataFrame:
     """Short activity name of each distinct action text: ``action, activity``."""
     distinct = actions.select(col).distinct()
-    stage1 = recode(title_case(first_words(col, 4)), FOUR_WORD_ACTIONS)
-    stage2 = let(
-        title_case(first_words(stage1, 2)),
-        lambda two: F.when(F.element_at(F.split(two, " "), 1) == REINVESTMENT_WORD, F.lit("Dividend Reinvested")).otherwise(
-            F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in TWO_WORD_ACTIONS.items() for x in kv]), two), two)
-        ),
-    )
-    return distinct.select(F.col(col).alias("action"), stage2.alias("activity"))
+    return distinct.select(F.col(col).alias("action"), activity_name(col).alias("activity"))
 
 
 def name_activities(df: DataFrame) -> DataFrame:
-    """Adds ``activity`` to brokerage rows through a join on the distinct action texts."""
-    return join_small(df, activity_names(df), ["action"], "left")
+    """Adds ``activity``, the short name of each row's action text."""
+    return df.withColumn("activity", activity_name("action"))
 
 
 def split_holder(df: DataFrame, col: str = "account", prefixes: Sequence[str] = HOLDER_PREFIXES, default: str = DEFAULT_HOLDER) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import strip_tokens, title_case
 from ledgerloom.functions.text import CARD_REWRITES, rewrite_text
-from ledgerloom.operators.banking import expand_paths
+from ledgerloom.operators.banking import expand_paths, resolve_paths
 from ledgerloom.operators.merchants import recategorize_by_amount
+from ledgerloom.plans.brokerage import brokerage_ledger_query
 from ledgerloom.plans.reports import line_numbers_query, number_lines
 from ledgerloom.sources.sinks import export_report, read_report
 
@@ -52,3 +54,22 @@ def test_display_copies_keep_spaces_and_line_breaks(spark, tmp_path):
     copy = spark.createDataFrame(rows, "a string, b string")
     export_report(copy, str(tmp_path / "report"))
     assert sorted(tuple(r) for r in read_report(spark, str(tmp_path / "report"), copy.schema).collect()) == sorted(rows)
+
+
+def test_a_key_under_several_categories_takes_the_first(spark):
+    paths = [("Transport", "Car", "Fuel"), ("Transport", "Car", "Loan"), ("Savings", "Car", None), ("Home", "Rent", None), ("Health", "Care", "Dental"), ("Home", None, "Rent")]
+    tree = spark.createDataFrame(paths, "level1 string, level2 string, level3 string")
+    keys = spark.createDataFrame([(k,) for k in ("Car", "Care", "Rent", "Home", "?")], "key string")
+    got = {r["key"]: (r["depth"], r["level1"], r["level2"], r["level3"]) for r in resolve_paths(keys, tree).collect()}
+    assert got == {"Car": (2, "Savings", "Car", None), "Care": (2, "Health", "Care", "Dental"), "Rent": (3, "Home", None, "Rent"), "Home": (1, "Home", None, None), "?": (None, None, None, None)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_line_numbers_cover_the_lines_of_the_brokerage_ledger(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    numbered = line_numbers_query(spark, root).filter("book = 'brokerage'")
+    ledger = brokerage_ledger_query(spark, root)
+    keys = lambda df: sorted(tuple(r) for r in df.select("export_id", "row_no").collect())
+    assert keys(numbered) == keys(ledger)
+    ends = numbered.groupBy("ledger_id").agg(F.max("line_no").alias("last"), F.count("*").alias("n"), F.min("line_no").alias("first"))
+    assert ends.filter("last != n or first != 1").count() == 0
