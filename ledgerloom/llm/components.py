@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from ledgerloom.session import run_dir
 
 
+#: Deletes the shuffle files of a query when it ends.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which cuts its lineage."""
-    df.write.parquet(path)
+    """Write a table to the shared folder and read it back, which cuts its lineage.
+
+    Its shuffle files are dropped at once, as nothing reads them again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
