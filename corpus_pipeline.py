@@ -21,10 +21,20 @@ from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import read_table
 
 
+#: Texts of this many characters that resemble every learned language less than this are in none of them.
+TELLING_CHARS, LEAST_SCORE = 100, 0.25
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a recognised language; texts without one, such as empty ones, go."""
+    """Documents in one of the languages that the table's labels teach.
+
+    Texts without a letter go, null and empty ones included, and so do longer texts
+    unlike all languages, such as codes or one syllable over and over. Short texts are
+    too short to tell and stay. Without any label no language is known and nothing stays.
+    """
     guess = docs.withColumn("__guess", language_of(docs))
-    return guess.filter(F.col("__guess.lang_pred") != UNKNOWN).select(docs.columns)
+    alike = (F.length("text") < TELLING_CHARS) | (F.col("__guess.score") >= LEAST_SCORE)
+    return guess.filter((F.col("__guess.lang_pred") != UNKNOWN) & alike).select(docs.columns)
 
 
 def without_similar_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
