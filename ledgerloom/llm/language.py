@@ -80,10 +80,12 @@ class LetterVectors:
 def learn_profiles(labelled: DataFrame, text_col: str, lang_col: str, train_rows: int, width: int, seed: int) -> tuple[list[str], np.ndarray]:
     """Languages by name and their vectors at unit length."""
     rows = labelled.select(F.col(lang_col).alias("lang"), raw_text(text_col).alias("text")).filter("lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     # each language has the same number of rows to learn from, or all if it has fewer
-    most = F.lit(train_rows / max(1, sizes.count()))
-    picked = rows.join(sizes.select("lang", (most / F.col("n")).alias("share")), "lang").filter(F.abs(F.xxhash64("text").cast("double")) <= F.col("share") * float(1 << 63))
+    share = F.lit(0.0)
+    for lang, size in sizes.items():
+        share = F.when(F.col("lang") == lang, train_rows / len(sizes) / size).otherwise(share)
+    picked = rows.filter(F.abs(F.xxhash64("text").cast("double")) <= share * float(1 << 63))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters, total = LetterVectors(width, seed), {}
