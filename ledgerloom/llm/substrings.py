@@ -11,8 +11,10 @@ Anchors that occur once are dropped. Around the others, whole windows are
 compared: a window counts as repeated if the same words also start earlier, in a
 document with a smaller id or earlier in the same one. Its words are removed.
 
-Hashes are grouped by sorting, and tasks pass over the sorted rows one by one,
-so no group is ever held in memory. Equality is by 64-bit hash.
+Each batch of texts first settles the repeats inside it and passes on one row
+per hash, so a passage that stands in very many documents is one row per batch for
+the task that compares its places. Rows are sorted by hash and passed over one by
+one; no group is ever held in memory. Windows are equal if 128 bits of hash are.
 
 Defined cases: a null text has no words; texts shorter than a window stay whole;
 rows that repeat an id and its text don't count as earlier copies of each other;
@@ -30,28 +32,61 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.components import stored
 from ledgerloom.llm.text import plain_words, raw_text
+from ledgerloom.session import run_dir
 
 #: Every difference modulo PERIOD occurs between two members of COVER.
 PERIOD, COVER = 13, (0, 1, 3, 9)
-_ROWS = "hash long, id long, at int"
+#: ``repeated`` rows are settled and carry the document's id in place of a hash.
+_ROWS = "hash long, more long, repeated boolean, id long, at int"
 
 
-def _rows(parts: list[tuple[int, np.ndarray, bytes]], bits: int = 64) -> pa.RecordBatch:
-    """Rows of (id, places, their digests) per document; a hash keeps its upper ``bits``."""
+def _rows(parts: list[tuple[int, np.ndarray, np.ndarray]], after_first: bool) -> pa.RecordBatch:
+    """The earliest place of every hash in (id, places, hashes) of some documents, and the places already known to repeat it."""
     ids = np.repeat(np.array([p[0] for p in parts], np.int64), [len(p[1]) for p in parts])
-    places = np.concatenate([p[1] for p in parts]) if parts else np.empty(0, np.int32)
-    hashes = np.frombuffer(b"".join(p[2] for p in parts), "<i8") & -(1 << (64 - bits))
-    return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids), pa.array(places.astype(np.int32))], ["hash", "id", "at"])
+    places = np.concatenate([p[1] for p in parts]).astype(np.int32) if parts else np.empty(0, np.int32)
+    hashes = np.concatenate([p[2] for p in parts]) if parts else np.empty((0, 2), np.int64)
+    order = np.lexsort((places, ids, hashes[:, 1], hashes[:, 0]))
+    ids, places, hashes = ids[order], places[order], hashes[order]
+    new, other = _compared(hashes, ids, places)
+    known = np.flatnonzero(other if after_first else _with_firsts(new, other))
+    firsts = np.flatnonzero(new)
+    rows = np.append(firsts, known)
+    repeated = np.arange(len(rows)) >= len(firsts)
+    columns = [np.append(hashes[firsts, 0], ids[known]), np.append(hashes[firsts, 1], np.zeros(len(known), np.int64)), repeated, ids[rows], places[rows]]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "more", "repeated", "id", "at"])
+
+
+def _compared(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted rows, those that begin a new key, and those at another place than their key's first row."""
+    new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))[: len(keys)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+    return new, (ids != ids[first]) | (places != places[first])
+
+
+def _with_firsts(new: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``other`` and the first rows of their keys."""
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    found = other.copy()
+    found[first[other]] = True
+    return found
+
+
+def _anchor_hashes(words: list[bytes], places: np.ndarray, length: int) -> np.ndarray:
+    """48 bits each: anchors only tell where to look, so a chance match is harmless."""
+    digest = xxhash.xxh64_digest
+    hashes = np.frombuffer(b"".join([digest(b" ".join(words[p : p + length])) for p in places.tolist()]), "<i8") & -(1 << 16)
+    return np.stack([hashes, np.zeros_like(hashes)], axis=1)
 
 
-def _hashes(words: list[bytes], places: np.ndarray, length: int) -> bytes:
-    digest = xxhash.xxh64_digest
-    return b"".join([digest(b" ".join(words[p : p + length])) for p in places.tolist()])
+def _window_hashes(words: list[bytes], places: np.ndarray, length: int) -> np.ndarray:
+    digest = xxhash.xxh3_128_digest
+    return np.frombuffer(b"".join([digest(b" ".join(words[p : p + length])) for p in places.tolist()]), "<i8").reshape(-1, 2)
 
 
 def anchor_rows(texts: DataFrame, window: int) -> DataFrame:
-    """(hash, id, at) of the anchors at all cover places."""
+    """The anchors at all cover places."""
     length = window - PERIOD + 1
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +97,8 @@ def anchor_rows(texts: DataFrame, window: int) -> DataFrame:
                 if len(words) >= window:
                     places = np.arange(len(words) - length + 1, dtype=np.int32)
                     places = places[np.isin(places % PERIOD, COVER)]
-                    parts.append((key, places, _hashes(words, places, length)))
-            yield _rows(parts, bits=48)  # anchors only tell where to look, so a chance match is harmless
+                    parts.append((key, places, _anchor_hashes(words, places, length)))
+            yield _rows(parts, after_first=False)
 
     return texts.mapInArrow(anchors, _ROWS)
 
@@ -72,29 +107,24 @@ def repeated_rows(rows: DataFrame, after_first: bool) -> DataFrame:
     """(id, at) of rows whose hash occurs at several places; with ``after_first`` without the earliest place."""
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # the row before this batch and, of its hash, the first row and whether that was returned
+        last = None  # the first row of the hash that the batch before ended with
         for batch in batches:
             if not batch.num_rows:
                 continue
             table = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns], axis=1)
             if last is not None:
                 table = np.concatenate([last, table])
-            new = np.append(True, table[1:, 0] != table[:-1, 0])
-            first = np.maximum.accumulate(np.where(new, np.arange(len(table)), 0))
-            other = (table[:, 1:] != table[first, 1:]).any(axis=1)
-            found = other.copy()
-            if not after_first:
-                found[first[other]] = True
-            rows = table[found]
-            # the first row of the last hash stands for it when more of them follow
-            last = table[first[-1] :][:1]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 1]), pa.array(rows[:, 2].astype(np.int32))], ["id", "at"])
+            new, other = _compared(table[:, :3], table[:, 3], table[:, 4])
+            found = table[(other if after_first else _with_firsts(new, other)) | (table[:, 2] == 1)]
+            last = table[np.flatnonzero(new)[-1] :][:1]
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 3]), pa.array(found[:, 4].astype(np.int32))], ["id", "at"])
 
-    return rows.repartition("hash").sortWithinPartitions("hash", "id", "at").mapInArrow(repeated, "id long, at int")
+    order = ("hash", "more", "repeated", "id", "at")
+    return rows.repartition("hash").sortWithinPartitions(*order).mapInArrow(repeated, "id long, at int")
 
 
 def window_rows(texts: DataFrame, window: int) -> DataFrame:
-    """(hash, id, at) of all windows that hold one of the document's repeated anchors."""
+    """All windows that hold one of the document's repeated anchors."""
     reach = PERIOD - 1
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,8 +137,8 @@ def window_rows(texts: DataFrame, window: int) -> DataFrame:
                 np.add.at(near, np.maximum(anchors - reach, 0), 1)
                 np.add.at(near, anchors + 1, -1)
                 places = np.flatnonzero(near.cumsum()[: len(words) - window + 1] > 0)
-                parts.append((key, places, _hashes(words, places, window)))
-            yield _rows(parts)
+                parts.append((key, places, _window_hashes(words, places, window)))
+            yield _rows(parts, after_first=True)
 
     return texts.mapInArrow(windows, _ROWS)
 
@@ -120,6 +150,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), raw_text(text_col).alias("text"))
     known = texts.filter("id is not null")  # shuffled once for both joins below
     places = repeated_rows(anchor_rows(known, window), after_first=False).groupBy("id").agg(F.collect_set("at").alias("places"))
+    places = stored(docs.sparkSession, places, run_dir(docs.sparkSession, "anchors"))
     later = repeated_rows(window_rows(known.join(places, "id"), window), after_first=True)
     cuts = later.groupBy("id").agg(F.collect_set("at").alias("cuts"))
 
