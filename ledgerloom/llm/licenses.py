@@ -1,13 +1,14 @@
 """License scan with a positional index of rare license words.
 
-``TEMPLATES`` lists license notices; each has a key phrase that must stand in
-it word for word. A first pass counts in how many documents each notice word
-occurs. The index then holds, for the rarest words of every notice, the places
-where they stand in it. A file's words are looked up there; postings that agree
-on where the notice would begin in the file are summed by word rarity, the key
-phrase is verified at that place, and the share of the notice's words that stand
-in place is the match's score. Since the key phrase's rarest word is always
-indexed, every place of a key phrase is found.
+``TEMPLATES`` lists license notices and the paragraphs of license texts; each has a
+key phrase that must stand in it word for word. A first pass counts in how many
+documents each of their words occurs. The index then holds, for the rarest words of
+every notice and the two rarest of its key phrase, the places where they stand in it.
+A file's words are looked up there. Postings are intersected by the place where the
+notice would begin in the file: only where two of them agree (one, for an index of
+one) is the key phrase verified. The share of the notice's words in place is the
+match's score. Every place of a key phrase holds its own two rarest words, so it is
+always found.
 
 Defined cases: a null or empty text has no match and score 0; in an empty table
 every word counts as equally rare.
@@ -31,7 +32,7 @@ BASE_PHRASES = [
     ("cc-by-nc", "cc by nc"),
 ]
 
-#: License notices: label, text of the notice, key phrase in it.
+#: License notices and paragraphs of license texts: label, text, key phrase in it.
 TEMPLATES = [
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
@@ -55,6 +56,65 @@ TEMPLATES = [
     ("cc0", "dedicated to the public domain under cc0 1 0 universal", "cc0 1 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", "permission to use copy modify and or distribute"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software"
+        " to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense"
+        " and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
+        "to deal in the software without restriction",
+    ),
+    (
+        "mit",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        "shall be included in all copies or substantial portions of the software",
+    ),
+    (
+        "apache-2",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses license 2 0",
+        "www apache org licenses license 2 0",
+    ),
+    (
+        "apache-2",
+        "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free"
+        " irrevocable copyright license to reproduce prepare derivative works of publicly display publicly perform sublicense and distribute the work"
+        " and such derivative works in source or object form",
+        "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license",
+    ),
+    (
+        "bsd",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        "redistributions of source code must retain the above copyright notice",
+    ),
+    (
+        "bsd",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer"
+        " in the documentation and or other materials provided with the distribution",
+        "redistributions in binary form must reproduce the above copyright notice",
+    ),
+    (
+        "mpl-2",
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file"
+        " you can obtain one at http mozilla org mpl 2 0",
+        "this source code form is subject to the terms of the mozilla public license",
+    ),
+    (
+        "unlicense",
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a compiled binary"
+        " for any purpose commercial or non commercial and by any means",
+        "anyone is free to copy modify publish use compile sell or distribute this software",
+    ),
+    (
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages"
+        " arising from the use of this software",
+        "in no event will the authors be held liable for any damages",
+    ),
+    (
+        "boost-1",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"
+        " covered by this license the software to use reproduce display distribute execute and transmit the software",
+        "any person or organization obtaining a copy of the software",
+    ),
 ]
 
 
@@ -79,32 +139,33 @@ class NoticeIndex:
     """Postings (notice, place) of the rarest words of every notice."""
 
     def __init__(self, notices: list[tuple[str, str, str, bool]], total: int, counts: dict[bytes, int], rare_words: int) -> None:
-        self.rarity = lambda word: math.log((total + 1) / (counts.get(word, 0) + 0.5)) + 1e-9
+        rarity = lambda word: math.log((total + 1) / (counts.get(word, 0) + 0.5))
         self.notices = []
-        self.postings: dict[bytes, list[tuple[int, int, float]]] = {}
+        self.postings: dict[bytes, list[tuple[int, int]]] = {}
         for k, (label, text, key, base) in enumerate(notices):
             words, phrase = folded_words(text.encode()), folded_words(key.encode())
             at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-            self.notices.append((label, words, at, phrase, base))
-            by_rarity = sorted(set(words), key=lambda w: (-self.rarity(w), w))
-            chosen = {min(phrase, key=lambda w: (-self.rarity(w), w)), *by_rarity[:rare_words]}
+            rarest = lambda some: sorted(set(some), key=lambda w: (-rarity(w), w))
+            anchors = rarest(phrase)[:2]
+            self.notices.append((label, words, at, phrase, base, len(anchors)))
+            chosen = {*anchors, *rarest(words)[:rare_words]}
             for place, word in enumerate(words):
                 if word in chosen:
-                    self.postings.setdefault(word, []).append((k, place, self.rarity(word)))
+                    self.postings.setdefault(word, []).append((k, place))
 
-    def matches(self, words: list[bytes]) -> list[tuple[int, int, float, float]]:
-        """(notice, place of its key phrase, share of words in place, summed rarity) for every verified place."""
+    def matches(self, words: list[bytes]) -> list[tuple[int, int, float]]:
+        """(notice, place of its key phrase, share of its words in place) for every verified place."""
         postings = self.postings
-        votes: dict[tuple[int, int], float] = {}
+        agreeing: dict[tuple[int, int], int] = {}
         for at in [i for i, w in enumerate(words) if w in postings]:
-            for notice, place, weight in postings[words[at]]:
-                votes[notice, at - place] = votes.get((notice, at - place), 0.0) + weight
+            for notice, place in postings[words[at]]:
+                agreeing[notice, at - place] = agreeing.get((notice, at - place), 0) + 1
         found = []
-        for (notice, begin), weight in votes.items():
-            _, text, at, phrase, _ = self.notices[notice]
-            if begin + at >= 0 and words[begin + at : begin + at + len(phrase)] == phrase:
+        for (notice, begin), count in agreeing.items():
+            _, text, at, phrase, _, least = self.notices[notice]
+            if count >= least and begin + at >= 0 and words[begin + at : begin + at + len(phrase)] == phrase:
                 same = sum(0 <= begin + i < len(words) and words[begin + i] == w for i, w in enumerate(text))
-                found.append((notice, begin + at, same / len(text), weight))
+                found.append((notice, begin + at, same / len(text)))
         return found
 
 
@@ -126,7 +187,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             out = []
             for raw in texts:
                 words = folded_words(raw)
-                found = [(*index.notices[k][::4], at, share) for k, at, share, _ in index.matches(words)]
+                found = [(index.notices[k][0], index.notices[k][4], at, share) for k, at, share in index.matches(words)]
                 found = sorted(x for x in found if x[1] or x[3] >= min_share)
                 base = sorted(at for _, is_base, at, _ in found if is_base)
                 out.append(

@@ -139,6 +139,19 @@ def test_file_headers_of_the_gnu_licenses(spark):
     assert got[1][2] == got[2][2] == got[3][2] == 1
 
 
+def test_paragraphs_of_license_texts(spark):
+    mit = """Copyright (c) 2020 A. Nobody. The above copyright notice and this permission notice (including the next
+        paragraph) shall be included in all copies or substantial portions of the Software."""
+    docs = [
+        (1, mit.replace(" (including the next\n        paragraph)", "")),
+        (2, "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
+        (3, "In no event will the authors be held liable for any damages."),  # the key phrase without the rest of its notice
+        (4, "the software is provided to any person; copies of the license, the notice and the terms are free of charge"),
+    ]
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in scan_licenses(frame(spark, docs)).collect()}
+    assert got == {1: ("mit", 1.0), 2: ("bsd", 1.0), 3: ("", 0.0), 4: ("", 0.0)}
+
+
 def test_repeated_passages_match_a_direct_search(spark):
     rng = random.Random(3)
     shared = [sentence(rng, n, 1000) for n in (19, 20, 21, 45)]
