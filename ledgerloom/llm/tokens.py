@@ -1,11 +1,12 @@
 """Token counts under a unigram model, scored once per shared word prefix.
 
 The best split of a word into pieces is found by dynamic programming over its
-prefixes. New words are walked in sorted order, as a trie would be, with the
-scores of the current word's prefixes on a stack, so a prefix is scored once per
-walk, however many words begin with it. Only the words' counts are kept between
-walks; a later walk scores its prefixes again. A document's count is the sum over
-its words.
+prefixes. Words are inserted in a trie whose nodes keep the score and piece count of
+their prefix, so a prefix is scored once, however many words begin with it, and a
+word's count is that of its last node. Each Python worker keeps its trie over its
+tasks. A full trie is set aside and a new one begun; prefixes still in use move over
+with their scores, and only those no longer met are forgotten. A document's count is
+the sum over its words.
 
 Piece scores follow Zipf's law by the piece's place in a public vocabulary, so
 nothing is trained. Characters without a piece cost one token per UTF-8 byte.
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 WORD_START = "▁"
 #: how much less likely than the rarest piece a character without a piece is
 _MISSING = 10.0
+#: longer prefixes, as in words without an end, are scored but not kept
+_KEPT_CHARS = 48
 
 
 def zipf_pieces(model_path: str) -> dict[str, float]:
@@ -41,39 +44,49 @@ def zipf_pieces(model_path: str) -> dict[str, float]:
 
 
 class WordTrie:
-    """Counts pieces of words; ``keep_words`` bounds the words remembered between calls."""
+    """Counts pieces of words. ``max_nodes`` bounds the prefixes kept, and again those set aside."""
 
-    def __init__(self, pieces: dict[str, float], keep_words: int = 500_000) -> None:
+    def __init__(self, pieces: dict[str, float], max_nodes: int = 600_000) -> None:
         #: every ending of a piece, with the score of those that are pieces themselves
         self.endings = {p[i:]: None for p in pieces for i in range(len(p))} | pieces
         self.missing = min(pieces.values(), default=0.0) - _MISSING
-        self.keep_words = keep_words
+        self.max_nodes = max_nodes
+        #: score and piece count of every prefix, and the same of the trie set aside
+        self.nodes: dict[str, tuple[float, int]] = {}
+        self.older: dict[str, tuple[float, int]] = {}
+        #: piece counts of the whole words in the trie
         self.counts: dict[str, int] = {}
 
     def learn(self, words: set[str]) -> None:
-        """Score new words. In sorted order each prefix is scored once, from the one before it."""
-        new = sorted(words.difference(self.counts))
-        if len(self.counts) + len(new) > self.keep_words:
-            self.counts.clear()
-            new = sorted(words)
-        path, score, count = "", [0.0], [0]
-        endings, missing = self.endings, self.missing
-        for word in new:
+        """Insert words that are not in the trie; sorted, so that each starts from the path of the one before."""
+        if len(self.nodes) > self.max_nodes:
+            self.older, self.nodes, self.counts = self.nodes, {}, {}
+        nodes, older, endings, missing = self.nodes, self.older, self.endings, self.missing
+        path, trail = "", [(0.0, 0)]
+        for word in sorted(words.difference(self.counts)):
             text = WORD_START + word
             shared = len(os.path.commonprefix((path, text)))
-            del score[shared + 1 :], count[shared + 1 :]
+            del trail[shared + 1 :]
             for end in range(shared + 1, len(text) + 1):
-                best, number = score[end - 1] + missing, count[end - 1] + len(text[end - 1].encode("utf-8", "replace"))
-                for start in range(end - 1, -1, -1):
-                    found = endings.get(text[start:end], False)
-                    if found is False:  # no piece ends this way
-                        break
-                    if found is not None and score[start] + found > best:
-                        best, number = score[start] + found, count[start] + 1
-                score.append(best)
-                count.append(number)
+                prefix = text[:end] if end <= _KEPT_CHARS else None
+                node = nodes.get(prefix)
+                if node is None:
+                    node = older.get(prefix)
+                    if node is None:
+                        score, count = trail[-1]
+                        best, number = score + missing, count + len(text[end - 1].encode("utf-8", "replace"))
+                        for start in range(end - 1, -1, -1):
+                            found = endings.get(text[start:end], False)
+                            if found is False:  # no piece ends this way
+                                break
+                            if found is not None and trail[start][0] + found > best:
+                                best, number = trail[start][0] + found, trail[start][1] + 1
+                        node = best, number
+                    if prefix is not None:
+                        nodes[prefix] = node
+                trail.append(node)
             path = text
-            self.counts[word] = count[-1]
+            self.counts[word] = trail[-1][1]
 
     def count(self, text: str) -> tuple[int, int]:
         """Words and tokens of a text."""

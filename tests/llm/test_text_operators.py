@@ -17,7 +17,7 @@ from ledgerloom.llm.licenses import scan_licenses
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.simhash import covering_masks, keep_first_of_group, near_duplicates
 from ledgerloom.llm.substrings import remove_repeated_passages
-from ledgerloom.llm.tokens import count_tokens, zipf_pieces
+from ledgerloom.llm.tokens import WordTrie, count_tokens, zipf_pieces
 
 FOLDED = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PLAIN = re.compile(r"[^\x20\x09-\x0D]+")
@@ -270,6 +270,18 @@ def test_token_counts_match_a_unigram_tokenizer(spark, data_dir):
         assert got[key] == (len(words), sum(len(model.encode("▁" + w).ids) for w in words)), key
 
 
+def test_a_full_trie_keeps_counting_right():
+    rng = random.Random(8)
+    pieces = {"".join(rng.choices("ab▁", k=rng.randrange(1, 5))): -rng.random() * 9 for _ in range(60)}
+    words = ["".join(rng.choices("abé", k=rng.choice([1, 4, 9, 70]))) for _ in range(400)]
+    wide, narrow = WordTrie(pieces), WordTrie(pieces, max_nodes=50)
+    for at in range(0, 400, 20):
+        text = " ".join(words[at : at + 20] + words[:5])
+        assert wide.count(text) == narrow.count(text)
+        assert len(narrow.older) < 2000
+    assert not wide.older and narrow.older
+
+
 def test_languages_of_texts_never_seen(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     guess = language_of(docs.filter("doc_id % 4 != 2"))
