@@ -203,7 +203,8 @@ def mine_hard_negatives(
 
     def parts(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
         """Rows dealt into their own parts, once for every part of the other side."""
-        dealt = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_parts)))
+        # both part numbers are ints on both sides, as equal numbers of other types go to other tasks
+        dealt = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int"))
         return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))).groupBy("row_part", "anchor_part")
 
     held = parts(table.select("id", "label", "vector", "codes", "scales"), "row_part", row_parts, "anchor_part", anchor_parts)

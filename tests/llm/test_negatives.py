@@ -40,6 +40,20 @@ def test_negatives_match_scoring_all_pairs(spark, sizes, width):
     assert sorted(map(tuple, got.collect())) == direct(rows, lambda i: i % 10 == 0)
 
 
+def test_parts_meet_when_they_are_spread_over_many_tasks(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, i % 3, rng.normal(size=8).tolist()) for i in range(300)]
+    frame = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = mine_hard_negatives(spark, frame, F.col("vec_id") % 10 == 0, part_rows=40, part_anchors=9)
+        assert sorted(map(tuple, got.collect())) == direct(rows, lambda i: i % 10 == 0)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_tables_without_pairs_have_no_negatives(spark):
     frame = spark.createDataFrame([(0, 1, [1.0, 2.0], "x"), (1, 2, [1.0, 2.0], "x")], SCHEMA)
     for rows in (frame, frame.limit(0), frame.withColumn("label", F.lit(None).cast("int"))):
