@@ -68,7 +68,8 @@ def match_rows(
         return (t["ledger_id"] == rr["_rule_ledger"]) & h
 
     salted_left = t.withColumn("_salt", F.pmod(F.xxhash64(text_col), F.lit(salts)))
-    salted_right = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark sizes the rules before they are repeated for every salt, and would broadcast far more than it expects
+    salted_right = r.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
     joined = salted_left.join(salted_right, hit(salted_right) & (salted_left["_salt"] == salted_right["_salt"]), "left")
     others = [c for c in rows.columns if c not in key_cols]
     win = joined.groupBy(*[t[c] for c in key_cols]).agg(

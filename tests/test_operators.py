@@ -284,3 +284,12 @@ def test_running_balance_carries_across_months(spark):
     )
     got = {r["row_no"]: r["balance"] for r in running_balance(rows, ["ledger_id", "bucket"], ["date", "row_no"]).collect()}
     assert got == {1: D("10"), 2: D("15"), 3: D("11"), 4: D("7"), 5: D("1")}
+
+
+def test_repeated_rules_are_not_broadcast(spark, capsys):
+    rules = spark.createDataFrame([(1, "Acme", "Food", None, None)], "ledger_id long, store string, category string, sub_category string, note string")
+    rows = spark.createDataFrame([(1, "Acme Fuel"), (2, "Acme Fuel")], "ledger_id long, text string")
+    matched = match_rows(rows, rules, ["ledger_id", "text"])
+    matched.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r["matched"] for r in matched.collect()) == [False, True]
