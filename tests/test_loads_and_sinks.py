@@ -198,3 +198,13 @@ def test_streaming_load_equals_batch_load_across_restarts(spark):
     typed = CARD_FEED.type_rows(df).select(*CARD_FEED.columns).schema
     streamed = read_ledger(spark, table, CARD_FEED, typed)
     assert keys(streamed) == keys(load_card_exports(df).kept)
+
+
+def test_clustered_table_has_few_files_however_many_households(spark, tmp_path):
+    rows = spark.range(2000).withColumn("ledger_id", F.col("id") % 500).repartition(8)
+    write_table(rows, str(tmp_path / "t"), cluster_by=["ledger_id"])
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) <= 8
+    read = spark.read.parquet(str(tmp_path / "t"))
+    assert sorted(map(tuple, read.collect())) == [(i, i % 500) for i in range(2000)]
+    files = read.select("ledger_id", F.input_file_name().alias("file")).distinct()
+    assert files.count() == 500
