@@ -88,10 +88,11 @@ def match_descriptions(rows: DataFrame, rules: DataFrame, direction: str = "both
 
     The matching text (title case less processor tokens) is computed once per
     distinct description, after the shuffle of the distinct, rather than on
-    every transaction.
+    every transaction. The result grows with the transactions, so joins with it
+    are shuffled, however small Spark estimates it to be.
     """
     descs = rows.select("ledger_id", "description").distinct()
-    return match_rows(card_text(descs), rules, ["ledger_id", "description"], text_col="text", direction=direction)
+    return match_rows(card_text(descs), rules, ["ledger_id", "description"], text_col="text", direction=direction).hint("merge")
 
 
 def enrich_card(loaded: DataFrame, rules: DataFrame, source: DataFrame | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from ledgerloom.operators.budgets import budget_curve, budget_vs_actual, cycle_s
 from ledgerloom.operators.card import assign_cycle, flag_rolling, split_refunds
 from ledgerloom.operators.merchants import match_rows
 from ledgerloom.operators.trips import reclassify_travel, tag_trips
+from ledgerloom.plans.card import match_descriptions
 
 L = 1  # one household
 
@@ -293,3 +294,12 @@ def test_repeated_rules_are_not_broadcast(spark, capsys):
     matched.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert sorted(r["matched"] for r in matched.collect()) == [False, True]
+
+
+def test_matched_descriptions_are_not_broadcast_to_their_lines(spark, capsys):
+    rules = spark.createDataFrame([(1, "Acme", "Food", None, None)], "ledger_id long, store string, category string, sub_category string, note string")
+    lines = spark.createDataFrame([(1, "ACME FUEL"), (1, "ZED")], "ledger_id long, description string")
+    unmatched = lines.join(match_descriptions(lines, rules), ["ledger_id", "description"], "left").filter("not matched")
+    unmatched.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["description"] for r in unmatched.collect()] == ["ZED"]
