@@ -98,3 +98,10 @@ def test_suggestions_match_a_direct_search(spark, data_dir, scale):
     rules = [r.asDict() for r in read_table(spark, root, "merchant_rules").distinct().collect()]
     got = rule_suggestions_query(spark, root).collect()
     assert got and same(got, direct_suggestions(unknown, rules))
+
+
+def test_pieces_of_texts_are_not_broadcast(spark, capsys):
+    found = texts_related(spark.range(1).selectExpr("'acme fuel' as text"), spark.range(1).selectExpr("'acme' as other"))
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("acme fuel", "acme")]
