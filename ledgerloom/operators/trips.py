@@ -50,7 +50,8 @@ def trip_of_day(trips: DataFrame) -> DataFrame:
 
 def tag_trips(txns: DataFrame, trips: DataFrame) -> DataFrame:
     """Adds ``trip``: the label of the trip covering the row's date, or NULL."""
-    return join_small(txns, trip_of_day(trips), ["ledger_id", "date"], "left")
+    # Spark sizes trips before they become days, and would broadcast far more than it expects
+    return join_small(txns, trip_of_day(trips).hint("merge"), ["ledger_id", "date"], "left")
 
 
 def reclassify_travel(

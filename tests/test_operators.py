@@ -303,3 +303,17 @@ def test_matched_descriptions_are_not_broadcast_to_their_lines(spark, capsys):
     unmatched.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [r["description"] for r in unmatched.collect()] == ["ZED"]
+
+
+def one_row(spark, *columns):
+    """A table that Spark knows to be small."""
+    return spark.range(1).selectExpr(*columns)
+
+
+def test_trip_days_are_not_broadcast(spark, capsys):
+    trips = one_row(spark, "id + 1 as ledger_id", "date'2024-01-01' as start_date", "date'2024-01-03' as end_date", "'Rome' as label")
+    lines = one_row(spark, "id + 1 as ledger_id", "date'2024-01-02' as date")
+    tagged = tag_trips(lines, trips)
+    tagged.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["trip"] for r in tagged.collect()] == ["Rome"]
