@@ -119,7 +119,8 @@ def resolve_paths(df: DataFrame, paths: DataFrame, key_col: str = "key") -> Data
 
 def category_keys(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """Adds ``key``: the household's alias mapping of the exact description, else the description."""
-    out = join_small(df, aliases, ["ledger_id", "description"], "left")
+    # aliases grow with the households and compress well, so Spark would broadcast far more than it expects
+    out = join_small(df, aliases.hint("merge"), ["ledger_id", "description"], "left")
     return out.withColumn("key", F.coalesce(F.col("mapping"), F.col("description"))).drop("mapping")
 
 

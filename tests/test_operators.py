@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_date, parse_money, strip_tokens, title_case
-from ledgerloom.operators.banking import allocate_buckets, latest_split, running_balance
+from ledgerloom.operators.banking import allocate_buckets, category_keys, latest_split, running_balance
 from ledgerloom.operators.brokerage import (
     activity_names,
     extend_target,
@@ -317,3 +317,11 @@ def test_trip_days_are_not_broadcast(spark, capsys):
     tagged.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [r["trip"] for r in tagged.collect()] == ["Rome"]
+
+
+def test_aliases_are_not_broadcast(spark, capsys):
+    aliases = one_row(spark, "id + 1 as ledger_id", "'ACME' as description", "'Food' as mapping")
+    keyed = category_keys(one_row(spark, "id + 1 as ledger_id", "'ACME' as description"), aliases)
+    keyed.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["key"] for r in keyed.collect()] == ["Food"]
