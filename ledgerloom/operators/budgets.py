@@ -35,8 +35,8 @@ def _clamped(month_first: Column, day: Column) -> Column:
     return F.make_date(F.year(month_first), F.month(month_first), F.least(day, last))
 
 
-def cycle_spine(closing: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per day of each household's current cycle: ``ledger_id, date, day_k, n_days``.
+def cycle_bounds(closing: DataFrame, as_of: dt.date) -> DataFrame:
+    """First and last day of each household's current cycle: ``ledger_id, first_day, last_day``.
 
     With closing day c: if today's day is after c, the cycle runs from day c
     of this month to day c-1 of the next; otherwise from day c of the last
@@ -49,17 +49,22 @@ def cycle_spine(closing: DataFrame, as_of: dt.date) -> DataFrame:
     after = F.dayofmonth(today) > c
     nxt = F.add_months(m, 1)
     end_after = F.when(c > 1, _clamped(nxt, c - 1)).otherwise(F.last_day(m))
-    bounds = closing.filter(c.between(1, 31)).select(
+    return closing.filter(c.between(1, 31)).select(
         "ledger_id",
-        F.when(after, _clamped(m, c)).otherwise(_clamped(F.add_months(m, -1), c)).alias("_start"),
-        F.when(after, end_after).otherwise(_clamped(m, c)).alias("_end"),
+        F.when(after, _clamped(m, c)).otherwise(_clamped(F.add_months(m, -1), c)).alias("first_day"),
+        F.when(after, end_after).otherwise(_clamped(m, c)).alias("last_day"),
     )
-    days = bounds.select(
+
+
+def cycle_spine(closing: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per day of each household's current cycle: ``ledger_id, date, day_k, n_days``."""
+    days = cycle_bounds(closing, as_of).select(
         "ledger_id",
-        F.posexplode(F.sequence("_start", "_end")).alias("_pos", "date"),
-        (F.datediff("_end", "_start") + 1).alias("n_days"),
+        F.posexplode(F.sequence("first_day", "last_day")).alias("_pos", "date"),
+        (F.datediff("last_day", "first_day") + 1).alias("n_days"),
     )
-    return days.select("ledger_id", "date", (F.col("_pos") + 1).alias("day_k"), "n_days")
+    # Spark sizes the cycles before they become days, and would broadcast far more than it expects
+    return days.select("ledger_id", "date", (F.col("_pos") + 1).alias("day_k"), "n_days").hint("merge")
 
 
 def budget_curve(spine: DataFrame, budgets: DataFrame) -> DataFrame:

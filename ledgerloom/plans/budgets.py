@@ -13,6 +13,7 @@ from ledgerloom.operators.budgets import (
     budget_curve,
     budget_vs_actual,
     classify_goals,
+    cycle_bounds,
     cycle_spend,
     cycle_spine,
     drop_zero_series,
@@ -48,13 +49,13 @@ def cycle_ledger(spark: SparkSession, root: str, closing: DataFrame, as_of: dt.d
     bucket of a row depend only on its own description and date. So loading
     just the raw lines dated in the cycle gives exactly the full ledger's
     rows of those days, while the load, the match and everything after run
-    on one cycle of lines instead of the whole history. The cycle days (at
-    most 31 per household) filter the lines in a semi join, broadcast after
-    a size check.
+    on one cycle of lines instead of the whole history. The cycles' first and
+    last days (one row per household) filter the lines in a semi join.
     """
-    days = cycle_spine(closing, as_of).select("ledger_id", F.col("date").alias("_day"))
+    cycles = cycle_bounds(closing, as_of)
     raw = read_table(spark, root, "card_rows").withColumn("_day", parse_date("transaction_date"))
-    lines = join_small(raw, days, ["ledger_id", "_day"], "left_semi").drop("_day")
+    in_cycle = (raw["ledger_id"] == cycles["ledger_id"]) & raw["_day"].between(cycles["first_day"], cycles["last_day"])
+    lines = join_small(raw, cycles, in_cycle, "left_semi").drop("_day")
     load = load_card_exports(lines)
     return build_card_ledger(
         load.kept,

@@ -319,6 +319,15 @@ def test_trip_days_are_not_broadcast(spark, capsys):
     assert [r["trip"] for r in tagged.collect()] == ["Rome"]
 
 
+def test_cycle_days_are_not_broadcast(spark, capsys):
+    spine = cycle_spine(one_row(spark, "id + 1 as ledger_id", "10 as close_day"), d("2024-03-15"))
+    lines = one_row(spark, "id + 1 as ledger_id", "date'2024-03-12' as date", "'Food' as general", "cast(5 as decimal(18,2)) as spent")
+    spent = cycle_spend(lines, spine)
+    spent.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["_day_spent"] for r in spent.collect()] == [D("5.00")]
+
+
 def test_aliases_are_not_broadcast(spark, capsys):
     aliases = one_row(spark, "id + 1 as ledger_id", "'ACME' as description", "'Food' as mapping")
     keyed = category_keys(one_row(spark, "id + 1 as ledger_id", "'ACME' as description"), aliases)
