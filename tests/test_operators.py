@@ -21,9 +21,10 @@ from ledgerloom.operators.brokerage import (
 )
 from ledgerloom.operators.budgets import budget_curve, budget_vs_actual, cycle_spend, cycle_spine, drop_zero_series
 from ledgerloom.operators.card import assign_cycle, flag_rolling, split_refunds
-from ledgerloom.operators.merchants import match_rows
+from ledgerloom.operators.merchants import match_by_note, match_by_stub, match_rows, recategorize_by_amount, resolve_ambiguous
 from ledgerloom.operators.trips import reclassify_travel, tag_trips
-from ledgerloom.plans.card import match_descriptions
+from ledgerloom.plans.budgets import cycle_budget_history
+from ledgerloom.plans.card import apply_reviews, match_descriptions
 
 L = 1  # one household
 
@@ -334,3 +335,22 @@ def test_aliases_are_not_broadcast(spark, capsys):
     keyed.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [r["key"] for r in keyed.collect()] == ["Food"]
+
+
+def fuel_rules(spark):
+    """One store under two categories, in a table that Spark knows to be small."""
+    return one_row(spark, "id + 1 as ledger_id", "'Mart' as store", "explode(array('Food', 'Gas')) as category", "'In' as sub_category", "'MART 1' as note")
+
+
+def mart_line(spark, matched):
+    return one_row(
+        spark, "id + 1 as ledger_id", "'MART 1' as description", "'Mart' as store", "'Food' as category", "'In' as sub_category",
+        "'' as notes", f"{matched} as matched", "cast(50 as decimal(18,2)) as spent",
+    )
+
+
+def test_notes_of_rules_are_not_broadcast(spark, capsys):
+    noted = match_by_note(mart_line(spark, False), fuel_rules(spark))
+    noted.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(r["notes"], r["matched"]) for r in noted.collect()] == [("MART 1", True)]
