@@ -138,7 +138,7 @@ def resolve_ambiguous(
         )
         .filter(F.col("_band").isNotNull() & F.col("_other").isNotNull())
     )
-    out = txns.join(per_store, ["ledger_id", "store"], "left")
+    out = txns.join(per_store.hint("merge"), ["ledger_id", "store"], "left")
     in_band = F.coalesce(F.col("spent").between(F.lit(low).cast("decimal(18,2)"), F.lit(high).cast("decimal(18,2)")), F.lit(False))
     pick = F.when(F.col("_band").isNull(), F.lit(None)).when(in_band, F.col("_band")).otherwise(F.col("_other"))
     return (
@@ -165,7 +165,7 @@ def recategorize_by_amount(
     banded = listed.agg(F.count_distinct("category").alias("_n")).filter("_n = 2").select("ledger_id", "store", F.lit(True).alias("_banded"))
     money = lambda value: F.lit(value).cast("decimal(18,2)")
     moves = F.coalesce(F.col("_banded") & F.col("matched") & F.col("spent").between(money(low), money(high)), F.lit(False))
-    out = txns.join(banded, ["ledger_id", "store"], "left").withColumn("_moves", moves)
+    out = txns.join(banded.hint("merge"), ["ledger_id", "store"], "left").withColumn("_moves", moves)
     return out.withColumns(
         {"category": F.when(F.col("_moves"), F.lit(band_category)).otherwise(F.col("category")), "sub_category": F.when(~F.col("_moves"), F.col("sub_category"))}
     ).drop("_banded", "_moves")

@@ -354,3 +354,11 @@ def test_notes_of_rules_are_not_broadcast(spark, capsys):
     noted.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [(r["notes"], r["matched"]) for r in noted.collect()] == [("MART 1", True)]
+
+
+@pytest.mark.parametrize("move", [recategorize_by_amount, resolve_ambiguous])
+def test_stores_with_two_categories_are_not_broadcast(spark, capsys, move):
+    moved = move(mart_line(spark, True), fuel_rules(spark))
+    moved.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["category"] for r in moved.collect()] == ["Gas"]
