@@ -362,3 +362,10 @@ def test_stores_with_two_categories_are_not_broadcast(spark, capsys, move):
     moved.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [r["category"] for r in moved.collect()] == ["Gas"]
+
+
+def test_stubs_are_not_broadcast(spark, capsys):
+    known = match_by_stub(mart_line(spark, False), one_row(spark, "id + 1 as ledger_id", "'MART 1' as note"), "description")
+    known.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(r["store"], r["notes"], r["matched"]) for r in known.collect()] == [(None, "MART 1", True)]
