@@ -98,7 +98,8 @@ def cycle_budget_history(ledger: DataFrame, budget_rows: DataFrame) -> DataFrame
     spent = ledger.groupBy("ledger_id", "cycle", "general").agg(
         F.coalesce(F.sum("spent"), F.lit(0)).cast(MONEY).alias("spent")
     )
-    b = budget_rows.select("ledger_id", F.col("category").alias("general"), "budget")
+    # Budget lines compress well, so Spark would broadcast far more of them than it expects
+    b = budget_rows.select("ledger_id", F.col("category").alias("general"), "budget").hint("merge")
     out = join_small(spent, b, ["ledger_id", "general"], "left")
     return out.withColumn("over", F.coalesce(F.col("spent") > F.col("budget"), F.lit(False)))
 

@@ -369,3 +369,11 @@ def test_stubs_are_not_broadcast(spark, capsys):
     known.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [(r["store"], r["notes"], r["matched"]) for r in known.collect()] == [(None, "MART 1", True)]
+
+
+def test_budgets_are_not_broadcast_to_cycles(spark, capsys):
+    ledger = one_row(spark, "id + 1 as ledger_id", "'2024-03' as cycle", "'Food' as general", "cast(5 as decimal(18,2)) as spent")
+    history = cycle_budget_history(ledger, one_row(spark, "id + 1 as ledger_id", "'Food' as category", "cast(4 as decimal(18,2)) as budget"))
+    history.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [r["over"] for r in history.collect()] == [True]
