@@ -377,3 +377,16 @@ def test_budgets_are_not_broadcast_to_cycles(spark, capsys):
     history.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert [r["over"] for r in history.collect()] == [True]
+
+
+def test_category_choices_are_not_broadcast(spark, capsys):
+    key = ["id + 1 as ledger_id", "id as export_id", "id as row_no"]
+    decisions = one_row(spark, *key, "2 as choice_no", "'gift' as note")
+    choices = one_row(spark, "id + 1 as ledger_id", "2 as choice_no", "'Pets' as category")
+    # only the choices are small here: Spark cannot tell the size of the ledger and the decisions
+    unsized = lambda rows: spark.createDataFrame(rows.collect(), rows.schema)
+    ledger = one_row(spark, *key, "'' as sub_category", "'' as notes")
+    reviewed = apply_reviews(unsized(ledger), unsized(decisions), choices)
+    reviewed.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [(r["sub_category"], r["notes"], r["reviewed"]) for r in reviewed.collect()] == [("Pets", "gift", True)]
