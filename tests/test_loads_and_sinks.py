@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.merchants import category_choices
 from ledgerloom.plans.card import apply_reviews
 from ledgerloom.plans.reports import quarantine_summary
-from ledgerloom.sources.exports import load_card_exports
+from ledgerloom.sources.exports import first_file_wins, load_card_exports
 from ledgerloom.sources.grid import read_range, read_section
 from ledgerloom.sources.sinks import read_latest, write_table, write_version
 from ledgerloom.streaming.ingest import CARD_FEED, ingest_exports, read_ledger
@@ -208,3 +208,13 @@ def test_clustered_table_has_few_files_however_many_households(spark, tmp_path):
     assert sorted(map(tuple, read.collect())) == [(i, i % 500) for i in range(2000)]
     files = read.select("ledger_id", F.input_file_name().alias("file")).distinct()
     assert files.count() == 500
+
+
+def test_saved_keys_are_dropped_in_the_shuffle_of_the_load(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, 5, "a"), (1, 2, 5, "b"), (2, 1, 6, "b"), (2, 2, 6, None), (2, 3, 6, "c"), (2, 4, 6, "c")], "export_id long, row_no int, file_time int, key string")
+    saved = spark.createDataFrame([("a",), (None,), ("a",), ("z",)], "key string")
+    kept = first_file_wins(rows, ["key"], saved=saved)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert kept.columns == rows.columns
+    assert sorted((r["export_id"], r["row_no"]) for r in kept.collect()) == [(1, 2), (2, 3), (2, 4)]
